@@ -39,3 +39,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's tables, under the shared checkpoint folder.
+
+    When the session names no checkpoint folder (a local session, as in tests), a
+    private temporary folder is created and set as the session's checkpoint folder.
+    """
+    import os
+    import tempfile
+    import uuid
+
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path:
+        path = tempfile.mkdtemp(prefix="stumpline-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    spark.sparkContext.setCheckpointDir(path)
+    return os.path.join(path, f"{name}-{uuid.uuid4().hex[:12]}")
