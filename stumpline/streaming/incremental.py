@@ -12,6 +12,7 @@ same input finds every match done and adds nothing.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from functools import partial
 
@@ -34,26 +35,31 @@ def stream_source(path: str) -> str:
     return path
 
 
-def _seen(spark: SparkSession, path: str, upto: str) -> DataFrame:
-    return spark.read.parquet(path).where(F.col(BATCH_COLUMN) <= upto).drop(BATCH_COLUMN)
+def _seen(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop(BATCH_COLUMN)
 
 
-def process_batch(batch: DataFrame, batch_id: int, *, start_ledger: DataFrame, root: str) -> None:
-    """Load the completed matches touched by one micro-batch (idempotent per ``batch_id``)."""
+def process_batch(batch: DataFrame, batch_id: int, *, start_ledger: DataFrame, root: str, token: str) -> None:
+    """Load the completed matches touched by one micro-batch (idempotent per ``batch_id``).
+
+    Batches are keyed by ``token`` (one per checkpoint) and the batch number, so a
+    replay rewrites its own partitions, while a run from another checkpoint over the
+    same tables sees this run's ledger rows as earlier ones.
+    """
     spark = batch.sparkSession
-    bid = f"{batch_id:010d}"
+    bid = f"{token}-{batch_id:010d}"
     paths = {t: os.path.join(root, t) for t in TABLES}
     pages = batch.select([f.name for f in schema("crawl_pages").fields])
     append_batch(X.match_pages(pages), paths["seen_matches"], bid, partition_by=())
     append_batch(parsed_cards(pages), paths["seen_cards"], bid, partition_by=())
-    seen_m = _seen(spark, paths["seen_matches"], bid).checkpoint()
-    seen_c = _seen(spark, paths["seen_cards"], bid)
+    seen_m = _seen(spark, paths["seen_matches"]).checkpoint()
+    seen_c = _seen(spark, paths["seen_cards"])
     mine = spark.read.parquet(paths["seen_matches"]).where(F.col(BATCH_COLUMN) == bid)
     mine_cards = spark.read.parquet(paths["seen_cards"]).where(F.col(BATCH_COLUMN) == bid)
     touched = mine.select("url").unionByName(mine_cards.select(F.col("match_url").alias("url"))).distinct()
     ledger = start_ledger.select("feed", "url", "status")
     if table_exists(spark, paths["ledger"]):
-        earlier = read_appended(spark, paths["ledger"], "ledger", with_batch=True).where(F.col(BATCH_COLUMN) < bid)
+        earlier = read_appended(spark, paths["ledger"], "ledger", with_batch=True).where(F.col(BATCH_COLUMN) != bid)
         ledger = ledger.unionByName(earlier.select("feed", "url", "status"))
     ledger = ledger.checkpoint()
 
@@ -83,7 +89,8 @@ def incremental_ingest(spark: SparkSession, source: str, start_ledger: DataFrame
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (reader.parquet(source).writeStream
-             .foreachBatch(partial(process_batch, start_ledger=start_ledger, root=root))
+             .foreachBatch(partial(process_batch, start_ledger=start_ledger, root=root,
+                                   token=hashlib.sha1(checkpoint.encode()).hexdigest()[:12]))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     scores = os.path.join(root, "scores")
