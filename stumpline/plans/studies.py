@@ -168,6 +168,8 @@ def principal_components(zscores: DataFrame, zcols, k: int = 2):
     n = len(zc)
     row = zscores.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(zc)],
                       *[F.avg(zc[i] * zc[j]).alias(f"p{i}_{j}") for i in range(n) for j in range(i, n)]).first()
+    if row["m0"] is None:
+        return None, [], []
     mean = np.array([row[f"m{i}"] for i in range(n)])
     cov = np.zeros((n, n))
     for i in range(n):
@@ -192,10 +194,14 @@ def player_pca(batting: DataFrame, bowling: DataFrame) -> DataFrame:
         z = standardize(prof.select("player", "grade", *metrics), metrics).persist()
         zcols = [f"z_{m}" for m in metrics]
         mean, comps, _ = principal_components(z, zcols)
+        if mean is None:
+            continue
         pcs = [sum(((F.col(c) - F.lit(float(mean[i]))) * F.lit(float(v[i])) for i, c in enumerate(zcols)),
                    F.lit(0.0)) for v in comps]
         part = z.select(F.lit(kind).alias("kind"), "player", "grade", pcs[0].alias("pc1"), pcs[1].alias("pc2"))
         out = part if out is None else out.unionByName(part)
+    if out is None:
+        return batting.sparkSession.createDataFrame([], "kind string, player string, grade string, pc1 double, pc2 double")
     return out
 
 

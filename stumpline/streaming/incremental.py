@@ -35,8 +35,14 @@ def stream_source(path: str) -> str:
     return path
 
 
-def _seen(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
+def _batches(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """All batches of a parsed-pages table (empty, typed like ``like``, before any file exists)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], like.schema).withColumn(BATCH_COLUMN, F.lit(None).cast("string"))
 
 
 def process_batch(batch: DataFrame, batch_id: int, *, start_ledger: DataFrame, root: str, token: str) -> None:
@@ -50,12 +56,15 @@ def process_batch(batch: DataFrame, batch_id: int, *, start_ledger: DataFrame, r
     bid = f"{token}-{batch_id:010d}"
     paths = {t: os.path.join(root, t) for t in TABLES}
     pages = batch.select([f.name for f in schema("crawl_pages").fields])
-    append_batch(X.match_pages(pages), paths["seen_matches"], bid, partition_by=())
-    append_batch(parsed_cards(pages), paths["seen_cards"], bid, partition_by=())
-    seen_m = _seen(spark, paths["seen_matches"]).checkpoint()
-    seen_c = _seen(spark, paths["seen_cards"])
-    mine = spark.read.parquet(paths["seen_matches"]).where(F.col(BATCH_COLUMN) == bid)
-    mine_cards = spark.read.parquet(paths["seen_cards"]).where(F.col(BATCH_COLUMN) == bid)
+    new_m, new_c = X.match_pages(pages), parsed_cards(pages)
+    append_batch(new_m, paths["seen_matches"], bid, partition_by=())
+    append_batch(new_c, paths["seen_cards"], bid, partition_by=())
+    all_m = _batches(spark, paths["seen_matches"], new_m)
+    all_c = _batches(spark, paths["seen_cards"], new_c)
+    seen_m = all_m.drop(BATCH_COLUMN).checkpoint()
+    seen_c = all_c.drop(BATCH_COLUMN)
+    mine = all_m.where(F.col(BATCH_COLUMN) == bid)
+    mine_cards = all_c.where(F.col(BATCH_COLUMN) == bid)
     touched = mine.select("url").unionByName(mine_cards.select(F.col("match_url").alias("url"))).distinct()
     ledger = start_ledger.select("feed", "url", "status")
     if table_exists(spark, paths["ledger"]):
