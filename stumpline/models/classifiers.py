@@ -66,7 +66,7 @@ def _cv(estimator, grid, evaluator, data, fold_col, parallelism=4) -> SearchResu
 
 
 def tuned_forest(train: DataFrame, features, label: str = "won", fold_col: str = "fold", weight: str | None = None,
-                 depths=FOREST_DEPTHS, trees: int = 200, parallelism: int = 4):
+                 depths=FOREST_DEPTHS, trees: int = 200, parallelism: int = 8):
     """Forest of ``trees`` trees with depth chosen by cross-validated accuracy (first best wins).
 
     Returns the refit pipeline model, the chosen depth and the (depth, accuracy) list.

@@ -15,6 +15,7 @@ from stumpline.operators import sqlparts as q
 from stumpline.operators.cleanse import coerce_numeric, filter_batted
 from stumpline.operators.labels import best_innings_labels
 from stumpline.sources.tables import read_table
+from stumpline.stats.quantiles import exact_quantiles
 
 PHASES = ("powerplay", "middle", "death")
 PHASE_COLUMNS = [f"{p}_econ" for p in PHASES]
@@ -185,18 +186,20 @@ def phase_distribution(overs: DataFrame) -> DataFrame:
     """Distribution of phase economy by phase and outcome (mean-filled values).
 
     Count, mean, minimum, quartiles (linear interpolation between order statistics)
-    and maximum per (phase, win).
+    and maximum per (phase, win).  The quartiles are exact and found by distributed
+    histogram refinement, so no group is gathered into one task.
     """
     filled = fill_missing(phase_economy(overs), policy="mean")
     long = filled.unpivot(
         ["round", "grade", "matchup", "current_batting", "win"], PHASE_COLUMNS, "phase_col", "value"
     ).withColumn("phase", F.regexp_replace("phase_col", "_econ$", ""))
-    qs = F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (long.groupBy("phase", "win")
-            .agg(F.count("value").alias("n"), F.avg("value").alias("mean"), F.min("value").alias("min"),
-                 qs.alias("_q"), F.max("value").alias("max"))
-            .select("phase", "win", "n", "mean", "min", F.col("_q")[0].alias("q1"),
-                    F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max"))
+    long = long.persist()
+    agg = long.groupBy("phase", "win").agg(F.count("value").alias("n"), F.avg("value").alias("mean"),
+                                            F.min("value").alias("min"), F.max("value").alias("max"))
+    qs = exact_quantiles(long, ["phase", "win"], "value", (0.25, 0.5, 0.75)).drop("n")
+    return agg.join(qs, ["phase", "win"], "left").select(
+        "phase", "win", "n", "mean", "min", F.col("q_0").alias("q1"), F.col("q_1").alias("median"),
+        F.col("q_2").alias("q3"), "max")
 
 
 PHASE_DISTRIBUTION_SQL = f"""

@@ -155,3 +155,18 @@ def test_tactical_rules_describe_their_rows(spark, folder):
             cond = rule.replace(" AND ", " and ")
             cond = cond.replace(" in {", " in {").replace(" not in {", " not in {")
             assert eval(cond, {}, env), (rule, env)
+
+
+def test_exact_quantiles_match_numpy(spark, monkeypatch):
+    from stumpline.stats import quantiles
+
+    monkeypatch.setattr(quantiles, "MAX_COLLECT", 5)  # force several refinement passes
+    rng = np.random.default_rng(2)
+    rows = [("a", float(v)) for v in rng.normal(size=500)] + [("b", float(v)) for v in rng.integers(0, 4, 300)]
+    rows += [("c", 7.0)] + [("d", float(v)) for v in np.round(rng.exponential(size=200), 3)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.n, r.q_0, r.q_1, r.q_2) for r in quantiles.exact_quantiles(df, ["g"], "v", (0.25, 0.5, 0.75)).collect()}
+    for g in "abcd":
+        vals = np.array([v for k, v in rows if k == g])
+        assert got[g][0] == len(vals)
+        assert np.allclose(got[g][1:], np.quantile(vals, [0.25, 0.5, 0.75]), atol=1e-12)
