@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stumpline.functions import coalesce_zero, dismissal_coarse, over_phase, overs_to_balls
+from stumpline.functions import dismissal_coarse, over_phase, overs_to_balls
 from stumpline.keys import BAT_INNINGS_KEY, MATCH_KEY, OVERS_INNINGS_KEY
 from stumpline.operators import sqlparts as q
 from stumpline.operators.cleanse import coerce_numeric, filter_batted

@@ -217,7 +217,6 @@ def phase_economy_study(overs: DataFrame) -> DataFrame:
 
 def player_similarity_study(batting: DataFrame, bowling: DataFrame) -> DataFrame:
     """Principal components of both profile kinds and the nearest batters of the busiest batter."""
-    spark = batting.sparkSession
     pcs = player_pca(batting, bowling).select("kind", "player", "grade", F.lit(None).cast("int").alias("rank"),
                                               "pc1", "pc2", F.lit(None).cast("double").alias("distance"))
     choice = default_query_player(batting)
@@ -227,7 +226,6 @@ def player_similarity_study(batting: DataFrame, bowling: DataFrame) -> DataFrame
     near = similar_players(z, *choice).select(F.lit("neighbour").alias("kind"), "player", "grade", "rank",
                                               F.lit(None).cast("double").alias("pc1"),
                                               F.lit(None).cast("double").alias("pc2"), "distance")
-    del spark
     return pcs.unionByName(near)
 
 

@@ -233,7 +233,10 @@ def extract_ladder(pages: DataFrame) -> DataFrame:
     """Position, team, grade and six standings figures per row of the latest ladder pages."""
     parsed = latest_fetch(parse_pages(pages.where(F.col("kind") == "ladder"), "ladder"), ["url"])
     x = parsed.select("url", "grade", F.posexplode("rows").alias("pos", "r")).where(F.col("r.has_th"))
-    cell = lambda i: F.get("r.cells", i)
+
+    def cell(i):
+        return F.get("r.cells", i)
+
     return x.select(
         "url", F.regexp_extract(F.col("r.index"), r"(\d+)", 1).try_cast("int").alias("position"),
         F.coalesce(strip_ws(F.col("r.name")), F.lit("")).alias("team"), "grade",
