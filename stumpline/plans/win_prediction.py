@@ -79,6 +79,14 @@ def _accuracy(pred: DataFrame) -> float:
 
 def select_features(data: WinData, trees: int = 200, depths=None, repeats: int = 10,
                     max_iterations: int = MAX_ITERATIONS):
+    """Feature selection (see ``_select_features``), shared per training data and settings."""
+    key = ("select", id(data), trees, tuple(depths or ()), repeats, max_iterations)
+    if key not in _SHARED:
+        _SHARED[key] = _select_features(data, trees, depths, repeats, max_iterations)
+    return _SHARED[key]
+
+
+def _select_features(data: WinData, trees: int, depths, repeats: int, max_iterations: int):
     """Up to ``max_iterations`` rounds of forest fits; keep the strictly best hold-out accuracy.
 
     Stops once hold-out accuracy reaches 0.80; otherwise drops features whose
