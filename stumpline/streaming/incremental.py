@@ -61,11 +61,13 @@ def process_batch(batch: DataFrame, batch_id: int, *, start_ledger: DataFrame, r
     append_batch(new_c, paths["seen_cards"], bid, partition_by=())
     all_m = _batches(spark, paths["seen_matches"], new_m)
     all_c = _batches(spark, paths["seen_cards"], new_c)
-    seen_m = all_m.drop(BATCH_COLUMN).checkpoint()
-    seen_c = all_c.drop(BATCH_COLUMN)
     mine = all_m.where(F.col(BATCH_COLUMN) == bid)
     mine_cards = all_c.where(F.col(BATCH_COLUMN) == bid)
-    touched = mine.select("url").unionByName(mine_cards.select(F.col("match_url").alias("url"))).distinct()
+    touched = (mine.select("url").unionByName(mine_cards.select(F.col("match_url").alias("url"))).distinct()
+               .checkpoint())
+    # only the matches this batch touched are re-evaluated, over every page seen for them
+    seen_m = all_m.join(touched, "url", "left_semi").drop(BATCH_COLUMN).checkpoint()
+    seen_c = all_c.join(touched.withColumnRenamed("url", "match_url"), "match_url", "left_semi").drop(BATCH_COLUMN)
     ledger = start_ledger.select("feed", "url", "status")
     if table_exists(spark, paths["ledger"]):
         earlier = read_appended(spark, paths["ledger"], "ledger", with_batch=True).where(F.col(BATCH_COLUMN) != bid)
