@@ -379,11 +379,32 @@ tmf AS (
   LEFT JOIN tempo ON lab.round = tempo.round AND lab.grade = tempo.grade AND lab.matchup = tempo.matchup AND lab.team = tempo.team
   LEFT JOIN ctx ON lab.round = ctx.round AND lab.grade = ctx.grade AND lab.matchup = ctx.matchup AND lab.team = ctx.team)"""
 
+def _tmf_select() -> str:
+    """Select list of the full team-match feature row, in the query's column order."""
+    source = {**{c: "bat" for c in BATTING_FEATURES}, **{c: "opp" for c in OPP_BOWLING_FEATURES},
+              **{c: "own0" for c in OWN_BOWLING_FEATURES}, **{c: "tempo" for c in TEMPO_FEATURES},
+              **{c: "ctx" for c in CONTEXT_FEATURES}}
+    shown = ["grade_num", "match_is_twoday", "bat_total_runs", "bat_extras_est", "bowl_opp_economy",
+             "bowl_opp_strike_rate", "our_bowl_economy", "overs_acceleration"]
+    order = shown + [c for c in BASE_FEATURES if c not in shown]
+    cols = []
+    for c in order:
+        if c == "bat_extras_est":
+            cols.append("coalesce(bat.bat_extras_est, lab.total) AS bat_extras_est")
+        else:
+            cols.append(f"coalesce({source[c]}.{c}, {EMPTY_GROUP_VALUES.get(c, 0)}) AS {c}")
+    return ", ".join(cols)
+
+
 TEAM_MATCH_FEATURES_SQL = f"""
-WITH {_TMF_CTE}
-SELECT round, grade, matchup, team, won, grade_num, match_is_twoday, bat_total_runs, bat_extras_est,
-       bowl_opp_economy, bowl_opp_strike_rate, our_bowl_economy, overs_acceleration
-FROM tmf
+WITH {_LABELS_CTE}, {_BAT_CTE[len(_TOTALS_CTE) + 1:]}, {_OPP_CTE}, {_OWN_CTE}, {_TEMPO_CTE}, {_CONTEXT_CTE}
+SELECT lab.round, lab.grade, lab.matchup, lab.team, lab.won, {_tmf_select()}
+FROM lab
+LEFT JOIN bat ON lab.round = bat.round AND lab.grade = bat.grade AND lab.matchup = bat.matchup AND lab.team = bat.team
+LEFT JOIN opp ON lab.round = opp.round AND lab.grade = opp.grade AND lab.matchup = opp.matchup AND lab.team = opp.team
+LEFT JOIN own0 ON lab.round = own0.round AND lab.grade = own0.grade AND lab.matchup = own0.matchup AND lab.team = own0.team
+LEFT JOIN tempo ON lab.round = tempo.round AND lab.grade = tempo.grade AND lab.matchup = tempo.matchup AND lab.team = tempo.team
+LEFT JOIN ctx ON lab.round = ctx.round AND lab.grade = ctx.grade AND lab.matchup = ctx.matchup AND lab.team = ctx.team
 """
 
 DERIVED_FEATURES_SQL = f"""
