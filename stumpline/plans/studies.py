@@ -54,6 +54,29 @@ def dismissal_residuals(scores: DataFrame, batting: DataFrame) -> DataFrame:
     return data.withColumn("fitted", fit.fitted()).withColumn("residual", F.col("total_runs") - F.col("fitted"))
 
 
+def dismissal_residual_qq(scores: DataFrame, batting: DataFrame, points: int = 99) -> DataFrame:
+    """Normal Q-Q points of the dismissal regression's residuals on a fixed probability grid.
+
+    Sample quantiles are exact (distributed histogram refinement); theoretical quantiles
+    are standard normal, scaled by the residuals' mean and deviation so that points near
+    the line mean normal residuals.
+    """
+    from statistics import NormalDist
+
+    from stumpline.stats.quantiles import exact_quantiles
+
+    res = dismissal_residuals(scores, batting).select(F.lit(1).alias("_all"), "residual").persist()
+    probs = [(i + 0.5) / points for i in range(points)]
+    q = exact_quantiles(res, ["_all"], "residual", probs).collect()
+    m = res.agg(F.avg("residual").alias("m"), F.stddev_samp("residual").alias("s")).first()
+    res.unpersist()
+    rows = []
+    if q and m.s:
+        for i, p in enumerate(probs):
+            rows.append((float(p), float(m.m + m.s * NormalDist().inv_cdf(p)), float(q[0][f"q_{i}"])))
+    return scores.sparkSession.createDataFrame(rows, "probability double, theoretical double, sample double")
+
+
 def _logit_rows(fit):
     return [(t, float(c), float(se), float(z), float(p))
             for t, c, se, z, p in zip(fit.terms, fit.coef, fit.std_err, fit.z, fit.p_values)]
@@ -237,6 +260,10 @@ def run_dismissal_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     return dismissal_regression(read_table(spark, base_dir, "scores"), read_table(spark, base_dir, "batting"))
 
 
+def run_dismissal_residual_qq(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dismissal_residual_qq(read_table(spark, base_dir, "scores"), read_table(spark, base_dir, "batting"))
+
+
 def run_phase_logit(spark: SparkSession, base_dir: str) -> DataFrame:
     return phase_logit(read_table(spark, base_dir, "overs"))
 

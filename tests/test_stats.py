@@ -170,3 +170,14 @@ def test_exact_quantiles_match_numpy(spark, monkeypatch):
         vals = np.array([v for k, v in rows if k == g])
         assert got[g][0] == len(vals)
         assert np.allclose(got[g][1:], np.quantile(vals, [0.25, 0.5, 0.75]), atol=1e-12)
+
+
+def test_dismissal_qq_matches_numpy(spark, sf_mid):
+    from stumpline.plans.studies import dismissal_residual_qq, dismissal_residuals
+
+    sc, bat = read_table(spark, sf_mid, "scores"), read_table(spark, sf_mid, "batting")
+    res = np.array([r.residual for r in dismissal_residuals(sc, bat).collect()])
+    qq = dismissal_residual_qq(sc, bat, points=9).collect()
+    probs = [r.probability for r in qq]
+    assert np.allclose([r.sample for r in qq], np.quantile(res, probs), atol=1e-9)
+    assert abs(res.mean()) < 1e-6  # least squares with an intercept
