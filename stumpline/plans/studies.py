@@ -182,6 +182,24 @@ def slope_outliers(batting_champions: DataFrame, bowling_champions: DataFrame) -
                          F.coalesce(F.abs("slope") > thr, F.lit(False)).alias("outlier"))
 
 
+def slope_histogram(batting_champions: DataFrame, bowling_champions: DataFrame, bins: int = 10) -> DataFrame:
+    """Counts of players' random grade slopes in ``bins`` equal-width buckets per board."""
+    fits = grade_random_slopes(batting_champions, bowling_champions)
+    slopes = fits.where((F.col("component") == "effect") & (F.col("name") == "slope")).select(
+        "board", F.col("estimate").alias("slope"))
+    edges = slopes.groupBy("board").agg(F.min("slope").alias("_lo"), F.max("slope").alias("_hi"))
+    x = slopes.join(edges, "board")
+    bucket = F.when(F.col("_hi") > F.col("_lo"),
+                    F.least(F.floor((F.col("slope") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * bins),
+                            F.lit(bins - 1))).otherwise(F.lit(0)).cast("int")
+    width = (F.col("_hi") - F.col("_lo")) / bins
+    return (x.withColumn("bucket", bucket)
+            .groupBy("board", "bucket").agg(F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"),
+                                            F.count(F.lit(1)).alias("players"))
+            .select("board", "bucket", (F.col("_lo") + F.col("bucket") * width).alias("low"),
+                    (F.col("_lo") + (F.col("bucket") + 1) * width).alias("high"), "players"))
+
+
 def principal_components(zscores: DataFrame, zcols, k: int = 2):
     """Leading ``k`` eigenvectors of the covariance of ``zcols`` (one aggregate, eigen-solve on the driver).
 
@@ -290,6 +308,11 @@ def run_slope_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
                           read_table(spark, base_dir, "bowling_champions"))
 
 
+def run_slope_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return slope_histogram(read_table(spark, base_dir, "batting_champions"),
+                           read_table(spark, base_dir, "bowling_champions"))
+
+
 def run_player_pca(spark: SparkSession, base_dir: str) -> DataFrame:
     return player_pca(read_table(spark, base_dir, "batting"), read_table(spark, base_dir, "bowling"))
 

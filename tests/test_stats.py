@@ -181,3 +181,14 @@ def test_dismissal_qq_matches_numpy(spark, sf_mid):
     probs = [r.probability for r in qq]
     assert np.allclose([r.sample for r in qq], np.quantile(res, probs), atol=1e-9)
     assert abs(res.mean()) < 1e-6  # least squares with an intercept
+
+
+def test_slope_histogram_counts_every_player(spark, monkeypatch):
+    from stumpline.plans import studies as S
+
+    rows = [("batting", "p1", 0.5), ("batting", "p2", -1.0), ("batting", "p3", 2.0), ("bowling", "q1", 1.0)]
+    fake = spark.createDataFrame([(b, "effect", "slope", p, v) for b, p, v in rows],
+                                 "board string, component string, name string, player string, estimate double")
+    monkeypatch.setattr(S, "grade_random_slopes", lambda *a, **k: fake)
+    out = {(r.board, r.bucket): r.players for r in S.slope_histogram(None, None, bins=3).collect()}
+    assert out == {("batting", 0): 1, ("batting", 1): 1, ("batting", 2): 1, ("bowling", 0): 1}
