@@ -4,8 +4,8 @@ loaded once into the overs, scores, batting and bowling tables.
 Every micro-batch (``foreachBatch``) parses only its own pages and appends them to a
 parsed-pages table under its batch id; it then re-evaluates the matches it touched
 against every page seen so far (so a later, complete fetch of a tab wins), loads the
-``ok`` matches that no earlier batch or the starting ledger marks done, and writes its
-ledger rows last.  All writes of batch ``n`` replace batch ``n``'s partitions only, so a
+``ok`` matches that no earlier batch or the starting ledger marks done (a match waits
+until all the innings tabs it lists have arrived), and writes its ledger rows last.  All writes of batch ``n`` replace batch ``n``'s partitions only, so a
 replayed batch or a restart from the checkpoint adds no row twice; a second run over the
 same input finds every match done and adds nothing.
 """
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from stumpline.plans.ingest import _ledger_rows, done_urls, overs_feed, parsed_cards, scorecard_feed
 from stumpline.sources import extract as X
+from stumpline.sources.pages import latest_fetch
 from stumpline.sources.sinks import BATCH_COLUMN, append_batch, read_appended, table_exists
 from stumpline.sources.tables import schema
 
@@ -74,11 +75,27 @@ def process_batch(batch: DataFrame, batch_id: int, *, start_ledger: DataFrame, r
         ledger = ledger.unionByName(earlier.select("feed", "url", "status"))
     ledger = ledger.checkpoint()
 
+    # a match waits until every innings tab its toggles list has arrived, so a tab that
+    # comes in a later batch is never lost; it is recorded incomplete meanwhile
+    toggles = latest_fetch(seen_m, ["url"]).select("url", F.size("toggles").alias("_t"))
+    match_tabs = seen_m.where(F.col("innings_no").isNotNull()).groupBy("url").agg(
+        F.count_distinct("innings_no").alias("_n"))
+    card_tabs = seen_c.where(F.col("innings_no").isNotNull()).groupBy(F.col("match_url").alias("url")).agg(
+        F.count_distinct("innings_no").alias("_n"))
+
+    def waiting(tabs):
+        return (toggles.join(tabs, "url", "left").where(F.coalesce(F.col("_n"), F.lit(0)) < F.col("_t"))
+                .select("url"))
+
     pending_o = touched.join(done_urls(ledger, "overs"), "url", "left_anti")
-    report_o, overs_rows, score_rows, _ = overs_feed(seen_m, pending_o)
+    wait_o = pending_o.join(waiting(match_tabs), "url", "left_semi")
+    report_o, overs_rows, score_rows, _ = overs_feed(seen_m, pending_o.join(wait_o, "url", "left_anti"))
     card_urls = seen_c.select(F.col("match_url").alias("url")).distinct()
     pending_c = touched.join(card_urls, "url", "left_semi").join(done_urls(ledger, "scorecard"), "url", "left_anti")
-    report_c, bat, bowl, _ = scorecard_feed(seen_m, seen_c, pending_c)
+    wait_c = pending_c.join(waiting(card_tabs), "url", "left_semi")
+    report_c, bat, bowl, _ = scorecard_feed(seen_m, seen_c, pending_c.join(wait_c, "url", "left_anti"))
+    report_o = report_o.select("url", "status").unionByName(wait_o.withColumn("status", F.lit("incomplete")))
+    report_c = report_c.select("url", "status").unionByName(wait_c.withColumn("status", F.lit("incomplete")))
 
     append_batch(overs_rows, paths["overs"], bid)
     append_batch(score_rows, paths["scores"], bid)

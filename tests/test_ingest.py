@@ -93,3 +93,20 @@ def test_stream_restart_matches_one_shot(spark, scratch_dir):
     bat = read_appended(spark, os.path.join(root, "batting"), "batting")
     assert bat.where(F.col("matchup") == "CAS vs RIC").count() == 5
     assert not any(r[1].startswith(BASE + "/match/5") for r in restarted)
+
+
+def test_stream_waits_for_a_late_tab(spark, scratch_dir):
+    rows = pages()
+    m2 = [r for r in rows if r[1] == f"{BASE}/match/2"]
+    late = [r for r in m2 if r[5] == 4]
+    early = [r for r in rows if r not in late]
+    src = os.path.join(scratch_dir, "src")
+    _write_source(spark, os.path.join(src, "a"), early, "p")
+    root, cp = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "cp")
+    glob = os.path.join(src, "*", "p")
+    first = incremental_ingest(spark, glob, _empty_ledger(spark), root, cp)
+    assert first.where(F.col("matchup") == "1st MEL vs 1st STK").count() == 0  # tab 4 not yet seen
+    _write_source(spark, os.path.join(src, "b"), late, "p")
+    incremental_ingest(spark, glob, _empty_ledger(spark), root, cp)
+    overs = read_appended(spark, os.path.join(root, "overs"), "overs")
+    assert overs.where(F.col("matchup") == "1st MEL vs 1st STK").select("innings_no").distinct().count() == 4
