@@ -104,3 +104,41 @@ def run_best_innings_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_overs_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return overs_labels(read_table(spark, base_dir, "overs"))
+
+
+def label_agreement(scores: DataFrame, overs: DataFrame) -> DataFrame:
+    """Per match, the winning team under each of the three label rules and whether they agree.
+
+    Winners are club codes: summed totals (null when the match is not labelled), the
+    best single innings and the most over runs.  ``agree`` is true only when all three
+    name the same team.
+    """
+    totals = match_labels(scores).where(F.col("won") == 1).select(*MATCH_KEY, F.col("team").alias("by_totals"))
+    best = best_innings_labels(scores).where(F.col("win") == 1).select(
+        *MATCH_KEY, normalize_team(F.col("batting_team")).alias("by_best_innings"))
+    over = overs_labels(overs).where(F.col("win") == 1).select(
+        *MATCH_KEY, normalize_team(F.col("current_batting")).alias("by_over_runs"))
+    out = best.join(totals, MATCH_KEY, "full").join(over, MATCH_KEY, "full")
+    agree = ((F.col("by_totals") == F.col("by_best_innings")) & (F.col("by_best_innings") == F.col("by_over_runs")))
+    return out.select(*MATCH_KEY, "by_totals", "by_best_innings", "by_over_runs",
+                      F.coalesce(agree, F.lit(False)).alias("agree"))
+
+
+LABEL_AGREEMENT_SQL = f"""
+WITH t AS (SELECT round, grade, matchup, team AS by_totals FROM ({MATCH_LABELS_SQL}) WHERE won = 1),
+b AS (SELECT round, grade, matchup, {q.team('batting_team')} AS by_best_innings
+      FROM ({BEST_INNINGS_LABELS_SQL}) WHERE win = 1),
+o AS (SELECT round, grade, matchup, {q.team('current_batting')} AS by_over_runs FROM ({OVERS_LABELS_SQL}) WHERE win = 1),
+k AS (SELECT round, grade, matchup FROM b UNION SELECT round, grade, matchup FROM t
+      UNION SELECT round, grade, matchup FROM o)
+SELECT k.round, k.grade, k.matchup, t.by_totals, b.by_best_innings, o.by_over_runs,
+       coalesce(t.by_totals = b.by_best_innings AND b.by_best_innings = o.by_over_runs, false) AS agree
+FROM k
+LEFT JOIN t ON k.round = t.round AND k.grade = t.grade AND k.matchup = t.matchup
+LEFT JOIN b ON k.round = b.round AND k.grade = b.grade AND k.matchup = b.matchup
+LEFT JOIN o ON k.round = o.round AND k.grade = o.grade AND k.matchup = o.matchup
+"""
+
+
+def run_label_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return label_agreement(read_table(spark, base_dir, "scores"), read_table(spark, base_dir, "overs"))
