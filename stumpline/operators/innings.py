@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stumpline.functions import dismissal_coarse, over_phase, overs_to_balls
+from stumpline.functions import dismissal_coarse, over_phase, overs_to_balls, player_name
 from stumpline.keys import BAT_INNINGS_KEY, MATCH_KEY, OVERS_INNINGS_KEY
 from stumpline.operators import sqlparts as q
 from stumpline.operators.cleanse import coerce_numeric, filter_batted
@@ -317,3 +317,32 @@ def run_dismissal_vs_total(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_top3_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     return top3_consistency(read_table(spark, base_dir, "batting"), read_table(spark, base_dir, "scores"))
+
+
+def bowler_phase_economy(overs: DataFrame) -> DataFrame:
+    """Per grade, bowler name (as the over feed writes it) and phase: overs bowled, runs and economy.
+
+    Exact repeated over rows count once; blocks with no bowler name and unnumbered blocks
+    (over -1) are left out.  Names are the feed's (full or abbreviated), not player keys.
+    """
+    d = (overs.distinct().select("grade", player_name(F.col("bowler_for_row")).alias("bowler"), "over_num", "runs",
+                                 "wickets")
+         .where((F.col("bowler") != "") & (F.col("over_num") != -1)))
+    g = d.groupBy("grade", "bowler", over_phase(F.col("over_num")).alias("phase")).agg(
+        F.count(F.lit(1)).alias("overs"), F.sum("runs").cast("long").alias("runs"),
+        F.sum("wickets").cast("long").alias("wickets"))
+    return g.withColumn("economy", F.col("runs") / F.col("overs"))
+
+
+BOWLER_PHASE_ECONOMY_SQL = f"""
+SELECT grade, bowler, phase, count(*) AS overs, CAST(sum(runs) AS BIGINT) AS runs,
+       CAST(sum(wickets) AS BIGINT) AS wickets, sum(runs) / count(*) AS economy
+FROM (SELECT grade, {q.name('bowler_for_row')} AS bowler, {q.phase('over_num')} AS phase, runs, wickets, over_num
+      FROM (SELECT DISTINCT * FROM overs))
+WHERE bowler <> '' AND over_num <> -1
+GROUP BY grade, bowler, phase
+"""
+
+
+def run_bowler_phase_economy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bowler_phase_economy(read_table(spark, base_dir, "overs"))
