@@ -10,19 +10,19 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: Pieces kept by a process; beyond it they are forgotten and encoded anew.
 KEPT_PIECES = 400_000
 _LETTER, _NUMBER, _SPACE = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼½¾", "\\t-\\r \\x85\\xa0"
 _OTHER = f"[^{_SPACE}{_LETTER}{_NUMBER}]+"
-_SHORT = "'s|'t|'re|'ve|'m|'ll|'d"
+_SHORT = "'(?:s|t|re|ve|m|ll|d)"
 #: Characters whose class the patterns below know.
 _UNKNOWN = re.compile("[^\\x00-\\u024f\\u2010-\\u2027\\u2030-\\u205e]")
-_WITH_SPACES = re.compile(f"{_SHORT}| ?[{_LETTER}]+| ?[{_NUMBER}]+| ?{_OTHER}|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-_WITHOUT_SPACES = re.compile(f"{_SHORT}|[{_LETTER}]+|[{_NUMBER}]|{_OTHER}")
+_WITH_SPACES = re.compile(f" ?[{_LETTER}]+|{_SHORT}| ?[{_NUMBER}]+| ?{_OTHER}|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_WITHOUT_SPACES = re.compile(f"[{_LETTER}]+|{_SHORT}|[{_NUMBER}]|{_OTHER}")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -46,7 +46,8 @@ class Encoder:
         self.ids: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (x.ids for x in found)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         plain = [t.isascii() or not _UNKNOWN.search(t) for t in texts]
@@ -54,7 +55,7 @@ class Encoder:
         if len(self.ids) > KEPT_PIECES:
             self.ids.clear()
         known = self.ids
-        missing = list({x for own in pieces for x in own if x not in known})
+        missing = list(set().union(*pieces).difference(known))
         known.update(zip(missing, self._encode(missing)))
         return [b"".join(map(known.__getitem__, own)) if p else self._encode([t])[0]
                 for t, p, own in zip(texts, plain, pieces)]
