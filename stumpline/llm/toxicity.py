@@ -4,7 +4,7 @@ The network reads windows of words. A word's input is the sum of a vector for th
 mean of the vectors for its character n-grams, both from hashed tables, so unseen forms of known
 stems are understood. A forward and a backward recurrence run over the window, attention weighs
 their states, and a linear layer gives the window's logit. Windows overlap by half and cover the
-whole text, and their highest and mean results together decide about it.
+whole text, whose score is that of its most toxic window.
 
 Training runs in numpy on a bounded sample of labelled texts.
 """
@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stumpline.llm.tables import read_documents, text_of
 from stumpline.llm.words import BY_PUNCTUATION, mix, text_bytes, text_slices, words_of
@@ -30,6 +29,8 @@ TABLE = 2**14
 GRAMS = (4, 6)
 #: Labelled texts to learn from, half of them toxic where there are enough, and windows of each.
 SAMPLE_TEXTS, SAMPLE_WINDOWS = 3000, 4
+#: Windows that must speak for a rare word before its vector starts out as toxic.
+PRIOR = 20
 
 
 @dataclass
@@ -83,6 +84,24 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+def _sums(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """The sum of the values for each of ``n`` rows."""
+    out = np.zeros((n, values.shape[1]), np.float32)
+    if len(rows):
+        order = np.argsort(rows, kind="stable")
+        first = np.flatnonzero(np.diff(rows[order], prepend=-1))
+        out[rows[order][first]] = np.add.reduceat(values[order], first)
+    return out
+
+
+def _pick_words(inputs: WordInputs, chosen: np.ndarray) -> WordInputs:
+    """The table rows of some of the distinct words."""
+    counts = np.diff(inputs.gram_rows)[chosen]
+    bounds = np.concatenate(([0], np.cumsum(counts)))
+    at = np.repeat(inputs.gram_rows[:-1][chosen] - bounds[:-1], counts) + np.arange(bounds[-1])
+    return WordInputs(inputs.at[:0], inputs.words[chosen], inputs.grams[at], bounds, inputs.rows[:0])
+
+
 class Network:
     """Parameters by name; the recurrences of both directions are stacked in the first axis."""
 
@@ -141,7 +160,7 @@ class Network:
         g["attend"] = np.einsum("tn,tnd->d", to_weight, both)
         to_both = weight[:, :, None] * to_pooled + to_weight[:, :, None] * self.p["attend"]
         g["state"] = np.zeros_like(self.p["state"])
-        to_table = np.zeros((2, len(vectors), 3 * HIDDEN), np.float32)
+        to_inputs = np.empty((2, *places.shape, 3 * HIDDEN), np.float32)
         to_h = np.zeros((2, places.shape[1], HIDDEN), np.float32)
         for t in range(len(places) - 1, -1, -1):
             h, u_new, keep, reset, new, on = kept.pop()
@@ -153,39 +172,46 @@ class Network:
             to_u = np.concatenate((to_keep, to_reset, to_new * reset), axis=2)
             to_x = np.concatenate((to_keep, to_reset, to_new), axis=2)
             g["state"] += h.transpose(0, 2, 1) @ to_u
-            for side, at in ((0, places[t]), (1, places[-1 - t])):
-                np.add.at(to_table[side], at, to_x[side])
+            to_inputs[0, t], to_inputs[1, -1 - t] = to_x
             to_h = to_h - moved * (1 - keep) + to_u @ self.p["state"].transpose(0, 2, 1)
+        to_table = np.stack([_sums(places.ravel(), x.reshape(-1, 3 * HIDDEN), len(vectors)) for x in to_inputs])
         g["bias"] = to_table.sum(1, keepdims=True)
         g["input"] = vectors.T @ to_table
         g["vectors"] = (to_table @ self.p["input"].transpose(0, 2, 1)).sum(0)
         return g
 
 
-def fit(texts: list[str], labels: np.ndarray, epochs: int = 6, batch: int = 256, rate: float = 0.01) -> Network:
-    """Train on one window for each text, by Adam."""
+def fit(texts: list[str], labels: np.ndarray, owners: np.ndarray, epochs: int = 4, batch: int = 128,
+        rate: float = 0.005) -> Network:
+    """Train on windows of texts, by Adam. ``owners`` tells which windows come from the same text.
+
+    Not all windows of a toxic text are toxic: those count whose words say so about as much as
+    those of any other window of the text.
+    """
     net, rng = Network(), np.random.default_rng(2)
     inputs = word_inputs(pa.array(texts, pa.string()))
     start, size, text = windows_of(inputs.rows)
-    target = labels[text].astype(np.float32)
-    _start_from_odds(net, inputs, start, size, target)
     places, real = _places(inputs, start, size)
-    gram_owner = np.repeat(np.arange(len(inputs.words)), np.diff(inputs.gram_rows))
-    share = 1 / np.diff(inputs.gram_rows)[:, None]
+    target = labels[text].astype(np.float32)
+    _start_from_odds(net, inputs, places, target)
+    _, owner = np.unique(owners[text], return_inverse=True)
+    evidence = np.sort(net.vectors(inputs)[:, 0][places], 0)[-2:].mean(0)
+    most = np.full(owner.max(initial=0) + 1, -np.inf)
+    np.maximum.at(most, owner, evidence)
+    used_windows = (target == 0) | (evidence >= most[owner] - 0.5)
+    places, real, target = places[:, used_windows], real[:, used_windows], target[used_windows]
+    _start_from_odds(net, inputs, places, target)
     first, second = ({k: np.zeros_like(v) for k, v in net.p.items()} for _ in range(2))
     step = 0
     for epoch in range(epochs):
         order = rng.permutation(len(target))
         for at in np.split(order, range(batch, len(order), batch)):
             used, place = np.unique(places[:, at], return_inverse=True)
-            all_vectors = net.vectors(inputs) if step % 8 == 0 else all_vectors
-            g = net.gradients(all_vectors[used], place.reshape(places[:, at].shape), real[:, at], target[at])
-            to_word = np.zeros((len(inputs.words), WIDTH), np.float32)
-            to_word[used] = g.pop("vectors")
-            g["word"], g["gram"] = np.zeros_like(net.p["word"]), np.zeros_like(net.p["gram"])
-            np.add.at(g["word"], inputs.words[used], to_word[used])
-            of_used = np.isin(gram_owner, used)
-            np.add.at(g["gram"], inputs.grams[of_used], (to_word * share)[gram_owner[of_used]])
+            own = _pick_words(inputs, used)
+            g = net.gradients(net.vectors(own), place.reshape(places[:, at].shape), real[:, at], target[at])
+            to_word, counts = g.pop("vectors"), np.diff(own.gram_rows)
+            g["word"] = _sums(own.words, to_word, TABLE)
+            g["gram"] = _sums(own.grams, np.repeat(to_word / counts[:, None], counts, 0), TABLE)
             step += 1
             for k, v in g.items():
                 first[k] += 0.1 * (v - first[k])
@@ -195,18 +221,20 @@ def fit(texts: list[str], labels: np.ndarray, epochs: int = 6, batch: int = 256,
     return net
 
 
-def _start_from_odds(net: Network, inputs: WordInputs, start: np.ndarray, size: np.ndarray, target: np.ndarray) -> None:
-    """Set the first number of all vectors to how much likelier they are in toxic windows."""
-    label = np.zeros(len(inputs.at))
-    for a, n, y in zip(start, size, target):
-        label[a:a + n] = y
-    toxic, times = np.bincount(inputs.at, label, len(inputs.words)), np.bincount(inputs.at, minlength=len(inputs.words))
-    rate = label.mean()
-    of_gram = np.repeat(np.arange(len(inputs.words)), np.diff(inputs.gram_rows))
+def _start_from_odds(net: Network, inputs: WordInputs, places: np.ndarray, target: np.ndarray) -> None:
+    """Set the first number of all vectors to how much likelier they are in toxic windows.
+
+    A word counts once in a window. ``PRIOR`` further windows of the usual mix keep rare ones near 0.
+    """
+    n = len(inputs.words)
+    window, word = np.divmod(np.unique(np.arange(places.shape[1]) * n + places), n)
+    toxic, times = np.bincount(word, target[window], n), np.bincount(word, minlength=n)
+    rate = target.mean()
+    of_gram = np.repeat(np.arange(n), np.diff(inputs.gram_rows))
     for name, rows, own in (("word", inputs.words, slice(None)), ("gram", inputs.grams, of_gram)):
         ones, all_ = np.bincount(rows, toxic[own], TABLE), np.bincount(rows, times[own], TABLE)
-        odds = np.log((ones + 2 * rate) / (all_ - ones + 2 * (1 - rate))) - np.log(rate / (1 - rate))
-        net.p[name][:, 0] = np.clip(odds, -3, 3) / 2
+        odds = np.log((ones + PRIOR * rate) / (all_ - ones + PRIOR * (1 - rate))) - np.log(rate / (1 - rate))
+        net.p[name][:, 0] = np.clip(odds, -3, 3)
 
 
 def _places(inputs: WordInputs, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -218,35 +246,23 @@ def _places(inputs: WordInputs, start: np.ndarray, size: np.ndarray) -> tuple[np
 @dataclass
 class ToxicityModel:
     network: Network
-    #: Weights of the highest logit and of the mean, and the shift.
-    final: np.ndarray
+    #: Added to every logit, as the sample holds more toxic texts than there are.
+    shift: float
 
-    def features(self, column: pa.Array) -> np.ndarray:
-        """Highest logit of a window, log odds of their mean probability and 1, for each text."""
+    def scores(self, column: pa.Array) -> np.ndarray:
+        """The highest probability of a window of each text; 0 without words."""
         inputs = word_inputs(column)
         start, size, text = windows_of(inputs.rows)
-        out = np.tile(np.array([-8.0, -8.0, 1.0]), (len(column), 1))
+        out = np.zeros(len(column))
         if len(start):
             vectors = self.network.vectors(inputs)
-            logits = np.concatenate([self.network.logits(vectors, *_places(inputs, start[i:i + 4096], size[i:i + 4096]))
-                                     for i in range(0, len(start), 4096)])
-            np.maximum.at(out[:, 0], text, logits)
-            mean = np.bincount(text, _sigmoid(logits), len(column)) / np.maximum(np.bincount(text, minlength=len(column)), 1)
-            out[:, 1] = np.log(np.maximum(mean, 3e-4) / np.maximum(1 - mean, 3e-4))
+            for i in range(0, len(start), 4096):
+                part = slice(i, i + 4096)
+                logits = self.network.logits(vectors, *_places(inputs, start[part], size[part]))
+                np.maximum.at(out, text[part], _sigmoid(logits + self.shift).astype(np.float64))
         return out
 
 
-def _calibrate(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton steps."""
-    found = np.array([1.0, 0.0, 0.0])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(features @ found, -30, 30)))
-        slope = features.T @ (weights * (labels - p)) - 0.02 * found
-        curve = (features * (weights * p * (1 - p))[:, None]).T @ features + 0.02 * np.eye(3)
-        found = found + np.clip(np.linalg.solve(curve, slope), -2, 2)
-    return found
-
-
 def train(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Fit on texts with a label of 0 or 1; ``SAMPLE_TEXTS`` bounds how many."""
     known = labels.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(
@@ -258,7 +274,7 @@ def train(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     share = {1: toxic / counts[1], 0: min(1.0, (SAMPLE_TEXTS - toxic) / counts[0])}
     chosen = known.filter(F.col("draw") < F.when(F.col("label") == 1, int(share[1] * 10**6)).otherwise(int(share[0] * 10**6)))
     rows = (df.select(F.col(key).alias("key"), text_of(text).alias("text"))
-            .join(F.broadcast(chosen.select("key", "label").dropDuplicates(["key"])), "key").select("text", "label"))
+            .join(F.broadcast(chosen.select("key", "label").dropDuplicates(["key"])), "key").select("text", "label", F.xxhash64("key").alias("owner")))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -271,45 +287,32 @@ def train(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
                 rank = np.arange(len(row)) - np.searchsorted(row[order], row[order])
                 order = order[rank < SAMPLE_WINDOWS]
                 texts = [data[found.starts[a]:found.ends[a + n - 1]].decode() for a, n in zip(start[order], size[order])]
-                yield pa.record_batch([pa.array(texts, pa.string()), part.column("label").take(pa.array(row[order]))],
-                                      names=["text", "label"])
+                chosen_rows = pa.array(row[order])
+                yield pa.record_batch([pa.array(texts, pa.string()), *(part.column(c).take(chosen_rows) for c in ("label", "owner"))],
+                                      names=["text", "label", "owner"])
+
+    windows = rows.mapInArrow(pick, "text STRING, label INT, owner LONG").toArrow()
+    network = fit(windows.column("text").to_pylist(), *(windows.column(c).to_numpy() for c in ("label", "owner")))
+    return ToxicityModel(network, float(np.log(share[0] / share[1])))
 
-    windows = rows.mapInArrow(pick, "text STRING, label INT").toArrow()
-    network = fit(windows.column("text").to_pylist(), windows.column("label").to_numpy())
-    model = ToxicityModel(network, np.array([1.0, 0.0, 0.0]))
-    found = np.array(_features(rows, model, "label").select("label", "features").toPandas().values.tolist(), object)
-    labels_, features = found[:, 0].astype(float), np.array(found[:, 1].tolist())
-    model.final = _calibrate(features, labels_, np.where(labels_ == 1, 1 / share[1], 1 / share[0]))
-    return model
 
+def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+    """``df`` without its text, with ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on).
 
-def _features(df: DataFrame, model: ToxicityModel, *others: str) -> DataFrame:
-    """The columns ``others`` and ``features`` of each text."""
+    Null and wordless texts score 0. An empty table gives no rows.
+    """
     shared = df.sparkSession.sparkContext.broadcast(model)
+    others = [F.col(f"`{c}`") for c in df.columns if c not in (text, "score", "predicted")]
+    given = df.select(F.struct(*others).alias("row"), text_of(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text", 1_000_000):
-                found = list(shared.value.features(part.column("text")))
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in others), pa.array(found, pa.list_(pa.float64()))],
-                                                 [*others, "features"])
-
-    schema = df.select(*others).schema.add("features", T.ArrayType(T.DoubleType()))
-    return df.mapInArrow(run, schema)
+                yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(shared.value.scores(part.column("text")))],
+                                                 ["row", "score"])
 
-
-def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """``df`` without its text, with ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on).
-
-    Null and wordless texts score as the least toxic window would. An empty table gives no rows.
-    """
-    others = [c for c in df.columns if c not in (text, "score", "predicted")]
-    row = F.struct(*[F.col(f"`{c}`") for c in others]).alias("row")
-    found = _features(df.select(row, text_of(text).alias("text")), model, "row")
-    a, b, c = (float(x) for x in model.final)
-    f = F.col("features")
-    score = 1 / (1 + F.exp(-(f[0] * a + f[1] * b + c)))
-    return found.select("row.*", score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    found = given.mapInArrow(run, f"row {given.schema['row'].dataType.simpleString()}, score DOUBLE")
+    return found.select("row.*", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def run_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
