@@ -92,12 +92,15 @@ def fit(features: np.ndarray, labels: list[str], ridge: float = 1e-3) -> Languag
 
 
 def train(df: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Fit on a sample of the rows with a language and letters; bounded by ``SAMPLE_ROWS``."""
+    """Fit on a sample of the rows with a language and letters; bounded by ``SAMPLE_ROWS``.
+
+    Without such rows the model knows no language, and every text is ``und``.
+    """
     known = df.filter(F.col(lang).isNotNull() & has_letter(text)).select(
         F.col(lang).alias("lang"), F.col(text).alias("text"), F.pmod(F.xxhash64(key), F.lit(10**6)).alias("draw"))
     counts = {r[0]: r[1] for r in known.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no row has both a language and a text with letters")
+        return LanguageModel([UNKNOWN], np.ones((1, 1)), np.zeros((FEATURES, 1), np.float32), np.zeros(1, np.float32))
     each = SAMPLE_ROWS / len(counts)
     limits = [(name, int(10**6 * min(1.0, each / n))) for name, n in counts.items()]
     limit = F.broadcast(df.sparkSession.createDataFrame(limits, "lang string, upto long"))
