@@ -8,27 +8,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stumpline.functions import (coalesce_zero, dismissal_coarse, dismissal_fine, grade_code,
                                  grade_num, normalize_team, over_phase, overs_to_balls, strip_ws)
 from stumpline.operators import sqlparts as q
-from stumpline.sources.tables import read_table
+from stumpline.keys import MATCH_KEY
+from stumpline.sources.tables import numeric_text, read_table, schema
 
 BOWLING_TEXT = ["round", "grade", "matchup", "opposition", "bowling_team", "bowler_name"]
 
 
 def coerce_numeric(bowling: DataFrame) -> DataFrame:
-    """Every numeric field of the bowling table as a number, missing values as 0."""
-    return bowling.select(
-        *BOWLING_TEXT,
-        coalesce_zero("overs", "double").alias("overs"),
-        coalesce_zero("maidens", "int").alias("maidens"),
-        coalesce_zero("runs", "int").alias("runs"),
-        coalesce_zero("wickets", "int").alias("wickets"),
-        coalesce_zero("wides", "double").alias("wides"),
-        coalesce_zero("no_balls", "double").alias("no_balls"),
-        "innings_no",
-    )
+    """Every numeric field of the bowling table as a number, missing values as 0.
+
+    Text columns are accepted: a blank or text that is no number counts as missing.
+    """
+    kinds = {"overs": "double", "maidens": "int", "runs": "int", "wickets": "int", "wides": "double", "no_balls": "double"}
+    types = schema("bowling")
+
+    def number(name: str):
+        is_text = isinstance(bowling.schema[name].dataType, T.StringType)
+        return coalesce_zero(numeric_text(name, types[name].dataType) if is_text else name, kinds[name]).alias(name)
+
+    return bowling.select(*BOWLING_TEXT, *map(number, kinds), "innings_no")
 
 
 COERCE_NUMERIC_SQL = """
@@ -176,14 +179,21 @@ def over_phases(overs: DataFrame) -> DataFrame:
 OVER_PHASE_SQL = f"SELECT matchup, current_batting, over_num, {q.phase('over_num')} AS phase FROM overs"
 
 
+# Names that ball feeds use for the same column.
+BALL_ALIASES = {"current_batting": "batting_team", "over_num": "over", "wicket_flag": "wicket"}
+EXTRAS = ["wides", "noballs", "byes", "legbyes"]
+
+
 def conform_balls(deliveries: DataFrame) -> DataFrame:
     """The ball feed under one schema: one row per distinct delivery, extras defaulted.
 
-    Missing extras (a feed without them) are 0, a missing over number is -1 and a
-    missing wicket flag 0; ``ball_total`` is runs off the bat plus all extras.
+    Columns may have their other names, and the extras may be absent.  Missing extras are 0,
+    a missing over number is -1 and a missing wicket flag 0; ``ball_total`` is runs off the
+    bat plus all extras.  The result lies partitioned by innings.
     """
-    d = deliveries.distinct()
-    extras = {c: coalesce_zero(c, "int") for c in ("wides", "noballs", "byes", "legbyes")}
+    feed = deliveries.withColumnsRenamed({other: own for own, other in BALL_ALIASES.items() if own not in deliveries.columns})
+    d = feed.repartition(*MATCH_KEY, "current_batting", "innings_no").distinct()
+    extras = {c: coalesce_zero(c if c in d.columns else F.lit(0), "int") for c in EXTRAS}
     return d.select(
         "round", "grade", "matchup", F.col("current_batting").alias("batting_team"), "innings_no",
         "ball_seq",

@@ -53,7 +53,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema(name)).parquet(table_path(base_dir, name))
 
 
-def _numeric_text(col: str, dtype: T.DataType):
+def numeric_text(col: str, dtype: T.DataType):
     """Blank or non-numeric text becomes null; valid numbers are cast to ``dtype``."""
     text = F.regexp_replace(F.col(col), r"^\s+|\s+$", "")
     if isinstance(dtype, T.IntegralType):
@@ -66,13 +66,13 @@ def _numeric_text(col: str, dtype: T.DataType):
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headered CSV export of ``name``; invalid numeric text becomes null, never an error.
 
-    Fields are read as text and then typed with guarded casts, so one bad value does
-    not fail the scan or null the whole row.
+    Columns are matched by the header's names, and absent ones are null.  Fields are read
+    as text and then typed with guarded casts, so one bad value does not fail the scan or
+    null the whole row.  Text keeps its outer spaces and line breaks.
     """
     target = schema(name)
-    raw = (spark.read.option("header", True).option("mode", "PERMISSIVE")
-           .schema(T.StructType([T.StructField(f.name, T.StringType()) for f in target]))
-           .csv(path))
+    found = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    raw = found.select([F.col(f.name) if f.name in found.columns else F.lit(None).cast("string").alias(f.name) for f in target])
     cols = []
     for field in target:
         if isinstance(field.dataType, T.StringType):
@@ -80,7 +80,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         elif isinstance(field.dataType, T.TimestampType):
             cols.append(F.col(field.name).try_cast(field.dataType))
         else:
-            cols.append(_numeric_text(field.name, field.dataType))
+            cols.append(numeric_text(field.name, field.dataType))
     return raw.select([c.alias(f.name) for c, f in zip(cols, target)])
 
 

@@ -118,9 +118,34 @@ def test_csv_scan_and_export_round_trip(spark, scratch_dir):
         fh.write("3,1st,A vs B,B,A,Bo Kim,3.0,,1,0,b: Y,1\n")
     rows = read_csv_table(spark, path, "batting").collect()
     assert [(r.runs, r.balls, r.fours, r.sixes) for r in rows] == [(52, 60, None, None), (None, None, 1, 0)]
-    # text holding the delimiter, quotes and a line break (made up for the test)
-    sc = _scores(spark, [('A, "B" vs\nC', "A", 10, None, 1), ("X vs Y", "X", None, "7d", 2)])
+    # the columns in another order, a line break in a field and one column absent (made up for the test)
+    with open(path, "w") as fh:
+        fh.write('grade,round,how_out,batsman_name\n1st,3,"b: Y\nc: Z", Zoë Lee \n')
+    row = read_csv_table(spark, path, "batting").collect()
+    assert [(r.round, r.grade, r.how_out, r.batsman_name, r.runs) for r in row] == [(3, "1st", "b: Y\nc: Z", " Zoë Lee ", None)]
+    # text holding the delimiter, quotes, outer spaces and a line break (made up for the test)
+    sc = _scores(spark, [(" spaced ", "A", 1, "0", 3), ('A, "B" vs\nC', "A", 10, None, 1), ("X vs Y", "X", None, "7d", 2)])
     back = sink_csv(spark, sc, os.path.join(scratch_dir, "out"), "scores")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, sc.collect()), key=repr)
     again = sink_csv(spark, sc, os.path.join(scratch_dir, "out"), "scores")
-    assert again.count() == 2  # replaced, not appended
+    assert again.count() == 3  # replaced, not appended
+
+
+@pytest.mark.parametrize("name", ["scores", "overs", "batting", "bowling"])
+def test_stored_tables_survive_csv_export(spark, odd_dir, scratch_dir, name):
+    from stumpline.sources.sinks import sink_csv
+    from stumpline.sources.tables import read_table
+
+    # Empty text reads back as null.
+    stored = read_table(spark, odd_dir, name).replace("", None)
+    back = sink_csv(spark, stored, os.path.join(scratch_dir, name), name)
+    assert back.exceptAll(stored).count() == stored.exceptAll(back).count() == 0
+
+
+def test_numbers_given_as_text(spark):
+    from stumpline.operators.cleanse import coerce_numeric
+
+    df = spark.createDataFrame([(1, "1st", "m", "A", "B", "n", "3.2", "x", " 7 ", "", None, "-", 1)],
+                               "round int, grade string, matchup string, opposition string, bowling_team string, bowler_name string, "
+                               "overs string, maidens string, runs string, wickets string, wides string, no_balls string, innings_no int")
+    assert tuple(coerce_numeric(df).first())[6:] == (3.2, 0, 7, 0, 0.0, 0.0, 1)

@@ -13,12 +13,10 @@ from tests.oracle import assert_matches
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("block", [1, 3, 7])
-def test_small_blocks_match_reference_sql(spark, folder, block):
-    # Tiny blocks split every innings into many blocks, exercising the offset join.
+def test_enriched_balls_match_reference_sql(spark, folder):
     base = os.path.join(data_root(), folder)
     deliveries = spark.read.schema(schema("deliveries")).parquet(os.path.join(base, "deliveries.parquet"))
-    out = sequence.ball_enrichment(deliveries, block_balls=block).drop("over_num")
+    out = sequence.ball_enrichment(deliveries).drop("over_num")
     assert_matches(out, base, sequence.BALL_ENRICHMENT_SQL)
 
 
@@ -30,16 +28,15 @@ def test_worked_innings(spark):
     rows = [_ball(1, 1, 1, 0), _ball(2, 1, 5, 0), _ball(3, 1, 0, 1), _ball(4, 2, 0, 1),
             _ball(5, 2, 2, 0), _ball(6, 2, 6, 0)]
     df = spark.createDataFrame(list(reversed(rows)), schema("deliveries"))
-    for block in (2, 4096):
-        got = {r.ball_seq: (r.total_score, r.partnership, r.runs_per_over, r.wickets_down)
-               for r in sequence.ball_enrichment(df, block_balls=block).collect()}
-        assert got == {1: (1, None, None, 0), 2: (6, None, None, 0), 3: (6, 6, 6, 1),
-                       4: (6, 0, None, 2), 5: (8, None, None, 2), 6: (14, 8, 8, 2)}
+    got = {r.ball_seq: (r.total_score, r.partnership, r.runs_per_over, r.wickets_down)
+           for r in sequence.ball_enrichment(df).collect()}
+    assert got == {1: (1, None, None, 0), 2: (6, None, None, 0), 3: (6, 6, 6, 1),
+                   4: (6, 0, None, 2), 5: (8, None, None, 2), 6: (14, 8, 8, 2)}
 
 
 def test_partnerships_add_up_to_innings_total(spark, sf_small):
     deliveries = spark.read.schema(schema("deliveries")).parquet(os.path.join(sf_small, "deliveries.parquet"))
-    e = sequence.ball_enrichment(deliveries, block_balls=5)
+    e = sequence.ball_enrichment(deliveries)
     from pyspark.sql import functions as F
     keys = ["round", "grade", "matchup", "batting_team", "innings_no"]
     sums = e.groupBy(*keys).agg(F.coalesce(F.sum("partnership"), F.lit(0)).alias("p"),
@@ -52,3 +49,30 @@ def test_independent_of_partitioning(spark, sf_small):
     a = sorted(map(tuple, sequence.ball_enrichment(deliveries).collect()))
     b = sorted(map(tuple, sequence.ball_enrichment(deliveries.repartition(13).sortWithinPartitions("runs")).collect()))
     assert a == b
+
+
+def test_one_scan_and_one_shuffle(spark, sf_small):
+    deliveries = spark.read.schema(schema("deliveries")).parquet(os.path.join(sf_small, "deliveries.parquet"))
+    overs = spark.read.schema(schema("overs")).parquet(os.path.join(sf_small, "overs.parquet"))
+    for df in (sequence.ball_enrichment(deliveries), sequence.chase_state(overs)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and plan.count("FileScan") == 1, plan
+
+
+def test_written_balls_equal_the_computed_ones(spark, sf_small):
+    assert_matches(sequence.run_ball_enrichment(spark, sf_small), sf_small, sequence.BALL_ENRICHMENT_SQL)
+
+
+def test_feed_with_other_names_and_no_extras(spark):
+    row = spark.createDataFrame([(1, "1st", "A vs B", "A", 1, 1, 3, 4, 1)],
+                                "round int, grade string, matchup string, batting_team string, innings_no int, "
+                                "ball_seq long, over int, runs int, wicket int")
+    got = sequence.ball_enrichment(row).first()
+    assert (got.over_num, got.total_score, got.partnership, got.wickets_down) == (3, 4, 4, 1)
+
+
+def test_chase_summary(spark):
+    overs = [(1, "1st", "A vs B", "B", "A", 1, "", 27, 0, 1), (1, "1st", "A vs B", "A", "B", 1, "", 10, 0, 2),
+             (1, "1st", "A vs B", "A", "B", 2, "", 10, 0, 2)]
+    got = sequence.run_chase_summary(spark.createDataFrame(overs, schema("overs"))).collect()
+    assert [tuple(r)[4:] for r in got] == [(2, 27, 20, -7, 1)]
