@@ -44,6 +44,21 @@ def key_text(keys) -> F.Column:
     return F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
 
 
+def number_rows(frame: DataFrame, group: str, order: list, to: str) -> DataFrame:
+    """Add ``to``: a gapless number from 0 for the rows of each ``group``, in this order.
+
+    The order begins with a 64-bit hash.  Its upper bits deal each group to 4,096 windows, and
+    the sizes of the earlier ones are added.
+    """
+    x = frame.withColumn("_part", F.shiftright(order[0], 52))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (x.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_size"))
+              .select(group, "_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before")))
+    own = F.row_number().over(Window.partitionBy(group, "_part").orderBy(*order)) - 1
+    return (x.withColumn(to, own).join(before, [group, "_part"]).withColumn(to, F.col(to) + F.col("_before"))
+            .drop("_part", "_before"))
+
+
 def stratified_folds(train: DataFrame, label: str = "won", keys=tuple(TEAM_KEY), k: int | None = None) -> DataFrame:
     """Fold number 0..k-1 per row; within each class fold sizes differ by at most one.
 

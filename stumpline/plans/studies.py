@@ -7,6 +7,7 @@ reduced on the executors by the fits in ``stumpline.stats``.
 from __future__ import annotations
 
 import itertools
+import logging
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,12 @@ from stumpline.operators.players import (BATTER_METRICS, BOWLER_METRICS, batter_
                                          similar_players, standardize)
 from stumpline.operators.cleanse import spell_table
 from stumpline.sources.tables import read_table
+from stumpline.stats.quantiles import exact_quantiles
 from stumpline.stats.linear import chi2_1_upper, logit, ols
 from stumpline.stats.mixed import fit_mixed, fit_summary
 
+log = logging.getLogger(__name__)
+
 OLS_SCHEMA = "model string, term string, coef double, std_err double, t_value double, n bigint, r_squared double, aic double"
 LOGIT_SCHEMA = "term string, coef double, std_err double, z double, p_value double"
 
@@ -57,14 +61,12 @@ def dismissal_residuals(scores: DataFrame, batting: DataFrame) -> DataFrame:
 def dismissal_residual_qq(scores: DataFrame, batting: DataFrame, points: int = 99) -> DataFrame:
     """Normal Q-Q points of the dismissal regression's residuals on a fixed probability grid.
 
-    Sample quantiles are exact (distributed histogram refinement); theoretical quantiles
+    Sample quantiles are exact; theoretical quantiles
     are standard normal, scaled by the residuals' mean and deviation so that points near
     the line mean normal residuals.
     """
     from statistics import NormalDist
 
-    from stumpline.stats.quantiles import exact_quantiles
-
     res = dismissal_residuals(scores, batting).select(F.lit(1).alias("_all"), "residual").persist()
     probs = [(i + 0.5) / points for i in range(points)]
     q = exact_quantiles(res, ["_all"], "residual", probs).collect()
@@ -150,7 +152,9 @@ def grade_random_slopes(batting_champions: DataFrame, bowling_champions: DataFra
         data = rows.where(F.col("board") == board)
         try:
             fit = fit_mixed(data, "player", "avg", fixed=["grade_num"], random=["grade_num"])
-        except (ValueError, np.linalg.LinAlgError):
+        except (ValueError, np.linalg.LinAlgError) as error:
+            # Too few players with several grades to tell a player's slope from the error.
+            log.warning("no %s model of grade slopes: %s", board, error)
             continue
         part = fit_summary(spark, fit, ["grade_num"]).select(
             F.lit(board).alias("board"), "component", "name", F.lit(None).cast("string").alias("player"), "estimate")
@@ -249,10 +253,11 @@ def player_pca(batting: DataFrame, bowling: DataFrame) -> DataFrame:
 def phase_economy_study(overs: DataFrame) -> DataFrame:
     """Phase economies with labels, mean fill, logit with inference and AIC ranking, as one report."""
     logit_rows = phase_logit(overs).select(F.lit("logit").alias("section"), F.col("term").alias("item"),
-                                           F.col("coef").alias("value"), "std_err", "p_value")
+                                           F.col("coef").alias("value"), "std_err", "p_value",
+                                           F.lit(None).cast("int").alias("rank"))
     aic_rows = aic_subsets(overs).select(F.lit("aic").alias("section"), F.col("predictors").alias("item"),
                                          F.col("aic").alias("value"), F.lit(None).cast("double").alias("std_err"),
-                                         F.col("rank").cast("double").alias("p_value"))
+                                         F.lit(None).cast("double").alias("p_value"), F.col("rank").cast("int").alias("rank"))
     return logit_rows.unionByName(aic_rows)
 
 

@@ -23,7 +23,7 @@ from stumpline.models.permutation import permutation_importance
 from stumpline.models.split import class_weights, fold_count, stratified_folds, temporal_split
 from stumpline.operators.features import BASE_FEATURES, DERIVED_FEATURES, add_derived_features, team_match_features
 from stumpline.session import run_folder
-from stumpline.sources.tables import read_table
+from stumpline.sources.tables import read_table, table_version
 
 TARGET_ACCURACY = 0.80
 MIN_IMPORTANCE = 0.0002
@@ -48,15 +48,16 @@ class WinData:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, base_dir: str) -> "WinData":
-        """Training data of a folder, shared by the queries of one Spark application."""
-        key = (spark.sparkContext.applicationId, os.path.abspath(base_dir))
+        """Training data of a folder; the queries of one application share it while its files stay the same."""
+        names = ("scores", "batting", "bowling", "overs")
+        key = (spark.sparkContext.applicationId, base_dir, *(table_version(spark, base_dir, n) for n in names))
         if key not in _SHARED:
-            _SHARED[key] = cls(*[read_table(spark, base_dir, n) for n in ("scores", "batting", "bowling", "overs")])
+            _SHARED.clear()
+            _SHARED[key] = cls(*[read_table(spark, base_dir, n) for n in names])
         return _SHARED[key]
 
 
-# Per-application reuse of the checkpointed training rows and of the base forest: the
-# study queries over one folder all start from them.
+# The training data last used, and the models fitted to it.
 _SHARED: dict = {}
 
 

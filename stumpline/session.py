@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution for runtime re-planning and skew
@@ -29,32 +33,21 @@ def build_session(master: str | None = None, app_name: str = "stumpline",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster in ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, set as the session's checkpoint folder.
 
-    Jobs that cut lineage write there.  The setting must be provided by the
-    deployment (a folder every executor can reach); the library never picks a
-    machine-local folder on its own.
+    Jobs that cut lineage write there, so every executor must reach it.  Only a session
+    whose executors run on the driver's machine may leave it unset: it gets a folder there.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not re.match(r"local(\[[^,]*\])?$", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that all executors share")
+        path = tempfile.mkdtemp(prefix="stumpline-")
+        spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's tables, under the shared checkpoint folder.
-
-    When the session names no checkpoint folder (a local session, as in tests), a
-    private temporary folder is created and set as the session's checkpoint folder.
-    """
-    import os
-    import tempfile
-    import uuid
-
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = tempfile.mkdtemp(prefix="stumpline-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return os.path.join(path, f"{name}-{uuid.uuid4().hex[:12]}")
+    """The path of a new folder for one run's tables, under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -53,6 +53,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema(name)).parquet(table_path(base_dir, name))
 
 
+def table_version(spark: SparkSession, base_dir: str, name: str) -> int:
+    """A hash of the stored table's files with their sizes and times; it changes when the table does."""
+    files = spark.read.parquet(table_path(base_dir, name)).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.bit_xor(F.xxhash64("*"))).first()[0] or 0
+
+
 def numeric_text(col: str, dtype: T.DataType):
     """Blank or non-numeric text becomes null; valid numbers are cast to ``dtype``."""
     text = F.regexp_replace(F.col(col), r"^\s+|\s+$", "")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -67,3 +68,65 @@ def test_folds_balanced_and_independent_of_partitioning(spark, labels, k, parts)
     for cls in (0, 1):
         sizes = [sum(1 for (m, t), f in a.items() if f == j and labels[int(m[1:])] == cls) for j in range(k)]
         assert max(sizes) - min(sizes) <= 1
+
+
+@pytest.fixture(scope="module")
+def planted(spark):
+    """Rows whose label one feature decides; the other two are noise and a constant."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.feature import VectorAssembler
+
+    df = spark.range(400).select("id", (F.rand(1) > 0.5).cast("double").alias("decides"), F.rand(2).alias("noise"),
+                                 F.lit(3.0).alias("constant")).withColumn("won", F.col("decides").cast("int")).cache()
+    names = ["constant", "decides", "noise"]
+    stages = [VectorAssembler(inputCols=names, outputCol="features"), DecisionTreeClassifier(labelCol="won", maxDepth=3)]
+    return df, names, Pipeline(stages=stages).fit(df)
+
+
+def test_permutation_importance_finds_the_deciding_feature(spark, planted):
+    from stumpline.models.permutation import permutation_importance
+
+    df, names, model = planted
+    first = {r.feature: (r.importance_mean, r.importance_std) for r in permutation_importance(model, df, names, "won", ["id"]).collect()}
+    assert 0.4 < first["decides"][0] < 0.6 and first["decides"][1] > 0
+    assert first["constant"] == first["noise"] == (0, 0)
+    again = permutation_importance(model, df.repartition(7), names, "won", ["id"]).collect()
+    assert {r.feature: (r.importance_mean, r.importance_std) for r in again} == first
+
+
+def test_rows_are_numbered_without_gaps(spark):
+    from stumpline.models.split import number_rows
+
+    rows = number_rows(spark.range(3000).withColumn("g", F.col("id") % 3), "g", [F.xxhash64("id"), F.col("id")], "place").collect()
+    for g in range(3):
+        assert sorted(r.place for r in rows if r.g == g) == list(range(1000))
+
+
+def test_a_saved_model_scores_the_same_after_reload(spark, planted, scratch_dir):
+    from stumpline.plans.win_prediction import load_model, save_model
+
+    df, names, model = planted
+    save_model(model, names, scratch_dir)
+    reloaded, features = load_model(spark, scratch_dir)
+    assert features == names
+    score = lambda m: {r.id: r.probability for r in m.transform(df).select("id", "probability").collect()}
+    assert score(reloaded) == score(model)
+
+
+def test_importances_are_ranked_with_their_registry_entries(spark):
+    from stumpline.plans.win_prediction import importance_ranking
+
+    registry = spark.createDataFrame([("a", "g", "d", "r", 1)], "feature string, feature_group string, description string, rationale string, iteration int")
+    rows = importance_ranking(spark, [("b", 0.25), ("a", 0.75)], registry).orderBy("rank").collect()
+    assert [(r.rank, r.feature, r.share_total, r.feature_group) for r in rows] == [(1, "a", 0.75, "g"), (2, "b", 0.25, "Unlisted")]
+
+
+def test_changed_tables_are_noticed(spark, scratch_dir):
+    from stumpline.sources.tables import table_version
+
+    seen = set()
+    for n in (3, 4):
+        spark.range(n).write.mode("overwrite").parquet(f"{scratch_dir}/scores.parquet")
+        seen |= {table_version(spark, scratch_dir, "scores"), table_version(spark, scratch_dir, "scores")}
+    assert len(seen) == 2

@@ -157,19 +157,29 @@ def test_tactical_rules_describe_their_rows(spark, folder):
             assert eval(cond, {}, env), (rule, env)
 
 
-def test_exact_quantiles_match_numpy(spark, monkeypatch):
+def test_exact_quantiles_match_numpy(spark):
     from stumpline.stats import quantiles
 
-    monkeypatch.setattr(quantiles, "MAX_COLLECT", 5)  # force several refinement passes
     rng = np.random.default_rng(2)
     rows = [("a", float(v)) for v in rng.normal(size=500)] + [("b", float(v)) for v in rng.integers(0, 4, 300)]
     rows += [("c", 7.0)] + [("d", float(v)) for v in np.round(rng.exponential(size=200), 3)]
+    rows += [(None, 1.0), (None, 2.0), ("a", None), ("e", None), ("a", float("nan"))]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r.g: (r.n, r.q_0, r.q_1, r.q_2) for r in quantiles.exact_quantiles(df, ["g"], "v", (0.25, 0.5, 0.75)).collect()}
     for g in "abcd":
-        vals = np.array([v for k, v in rows if k == g])
+        vals = np.array([v for k, v in rows if k == g and v is not None and v == v])
         assert got[g][0] == len(vals)
         assert np.allclose(got[g][1:], np.quantile(vals, [0.25, 0.5, 0.75]), atol=1e-12)
+    assert got[None][2] == 1.5 and "e" not in got
+
+
+def test_quantiles_of_a_single_group(spark):
+    from pyspark.sql import functions as F
+
+    from stumpline.stats.quantiles import exact_quantiles
+
+    df = exact_quantiles(spark.range(5000).select(F.lit(1).alias("g"), "id"), ["g"], "id", (0.1, 0.5))
+    assert tuple(df.first()) == (1, 5000, 499.90000000000003, 2499.5)
 
 
 def test_dismissal_qq_matches_numpy(spark, sf_mid):
