@@ -281,3 +281,18 @@ def run_similar_players(spark: SparkSession, base_dir: str) -> DataFrame:
     if choice is None:
         return spark.createDataFrame([], "rank int, player string, grade string, distance double")
     return similar_players(batter_zscores(batting), *choice)
+
+
+def similar_bowlers(bowling: DataFrame, player: str | None = None, grade: str | None = None, k: int = 5) -> DataFrame:
+    """The ``k`` bowler profiles nearest to a chosen one, by default that with the most spells."""
+    profiles = bowler_profiles(bowling)
+    if player is None:
+        busiest = profiles.orderBy(F.desc("spells"), "player", "grade").select("player", "grade").first()
+        player, grade = busiest or ("", "")
+    zscores = standardize(profiles.select("player", "grade", *BOWLER_METRICS), BOWLER_METRICS)
+    return similar_players(zscores, player, grade, k).select(
+        F.lit(player).alias("for_player"), F.lit(grade).alias("for_grade"), "rank", "player", "grade", "distance")
+
+
+def run_similar_bowlers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return similar_bowlers(read_table(spark, base_dir, "bowling"))

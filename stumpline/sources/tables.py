@@ -26,6 +26,8 @@ SCHEMA_DDL = {
     "deliveries": "round INT, grade STRING, matchup STRING, current_batting STRING, innings_no INT, "
                   "ball_seq BIGINT, over_num INT, runs INT, wicket_flag INT, wides INT, noballs INT, "
                   "byes INT, legbyes INT",
+    "named_balls": "round INT, grade STRING, matchup STRING, batting_team STRING, innings_no INT, ball_seq BIGINT, "
+                   "over INT, runs INT, wicket INT, how_out STRING, striker STRING, non_striker STRING, bowler STRING",
     "batting_champions": "rank INT, player STRING, club STRING, grade STRING, runs INT, avg DOUBLE",
     "bowling_champions": "rank INT, player STRING, club STRING, grade STRING, wkts INT, avg DOUBLE",
     "ladder": "position INT, team STRING, grade STRING, played INT, points DOUBLE, nrr DOUBLE, "

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["scores", "overs", "batting", "bowling", "deliveries", "batting_champions",
+TABLES = ["scores", "overs", "batting", "bowling", "deliveries", "named_balls", "batting_champions",
           "bowling_champions", "ladder", "crawl_pages", "ledger", "feature_registry"]
 
 
