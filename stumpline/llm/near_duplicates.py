@@ -10,8 +10,8 @@ shares no bucket with a probability under 1e-9. The work then has three steps:
 
 1. Texts with equal shingles count as one. Each is compared with the smallest of its buckets,
    which links most copies of a text without comparing them with each other.
-2. Buckets that still hold several components get a tree each. It yields the pairs across
-   components that pass the bound.
+2. Buckets that still hold several components get a tree each. Pairs across components that pass
+   the bound are compared on the spot, and only links that unite components leave the task.
 3. Links make components, and each text gets the smallest key of its own.
 
 Large buckets are split into blocks, and each pair of blocks is a unit of its own.
@@ -34,7 +34,7 @@ GROUPS = 32
 #: Minima in a band; two texts of similarity s share the bucket of a band with probability s**4.
 BAND_ROWS = 4
 #: Points in a leaf of the tree, and in a block of a large bucket.
-LEAF, BLOCK = 16, 4096
+LEAF, BLOCK = 16, 1024
 
 
 def band_count(percent: int, miss: float = 1e-9) -> int:
@@ -138,19 +138,57 @@ class CountTree:
         return self.order[one], self.order[two]
 
 
-def _bucket_pairs(percent: int):
-    """A function from rows sorted by bucket to the pairs of digests that a tree finds in each."""
+class _Unit:
+    """The members of one bucket, or of two blocks of a large one."""
 
-    def pairs(rows: pa.Table) -> pa.RecordBatch:
-        unit, digest, root, size = (rows.column(c).to_numpy() for c in ("unit", "digest", "root", "n_shingles"))
-        counts = rows.column("counts").combine_chunks().flatten().to_numpy().reshape(-1, GROUPS)
-        edges = [0, *(np.flatnonzero(np.diff(unit)) + 1), len(unit)]
-        found = []
-        for a, b in zip(edges[:-1], edges[1:]):
-            one, two = CountTree(counts[a:b], size[a:b], percent).pairs(root[a:b])
-            found.append(np.stack((digest[a:b][one], digest[a:b][two])))
-        a, b = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
-        return pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
+    def __init__(self, rows: pa.RecordBatch, percent: int):
+        self.percent = percent
+        self.digest, self.root, self.size, self.block, self.band = (
+            rows.column(c).to_numpy() for c in ("digest", "root", "n_shingles", "block", "band"))
+        self.counts, self.buckets = (rows.column(c).flatten().to_numpy().reshape(len(rows), -1) for c in ("counts", "buckets"))
+        self.shingles = rows.column("shingles")
+
+    def links(self) -> list[tuple[int, int]]:
+        """Links that unite all components which similar members connect, and no more."""
+        root = self.root.copy()
+        one, two = CountTree(self.counts, self.size, self.percent).pairs(root)
+        # Two members meet in several bands and, if of one block, in several units: the first counts.
+        band = int(self.band[0])
+        fresh = ~(self.buckets[one, :band] == self.buckets[two, :band]).any(1)
+        if self.block.min() != self.block.max():
+            fresh &= self.block[one] != self.block[two]
+        one, two = one[fresh], two[fresh]
+        if not len(one):
+            return []
+        _, codes = np.unique(self.shingles.flatten().to_numpy(), return_inverse=True)
+        bounds = np.concatenate(([0], np.cumsum(self.size)))
+        marked, found = np.zeros(codes.max() + 1, bool), []
+        order = np.argsort(one, kind="stable")
+        one, two = one[order], two[order]
+        starts = [*np.flatnonzero(np.diff(one, prepend=-1)).tolist(), len(one)]
+        for a, b in zip(starts[:-1], starts[1:]):
+            left, others = one[a], two[a:b]
+            others = others[root[others] != root[left]]
+            own = codes[bounds[left]:bounds[left + 1]]
+            marked[own] = True
+            for right in others.tolist():
+                if root[right] != root[left]:
+                    shared = int(np.count_nonzero(marked[codes[bounds[right]:bounds[right + 1]]]))
+                    if shared * 100 >= (self.size[left] + self.size[right] - shared) * self.percent:
+                        found.append((int(self.digest[left]), int(self.digest[right])))
+                        root[root == root[right]] = root[left]
+            marked[own] = False
+        return found
+
+
+def _unit_links(percent: int):
+    """A function from rows sorted by unit to the links that each unit adds."""
+
+    def links(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held).combine_chunks().to_batches(max_chunksize=None)[0]
+        edges = [0, *(np.flatnonzero(np.diff(rows.column("unit").to_numpy())) + 1).tolist(), len(rows)]
+        found = [x for a, b in zip(edges[:-1], edges[1:]) for x in _Unit(rows.slice(a, b - a), percent).links()]
+        return pa.record_batch([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -159,13 +197,13 @@ def _bucket_pairs(percent: int):
             unit = batch.column("unit").to_numpy()
             last = int(np.searchsorted(-(unit != unit[-1]).astype(np.int8), 0))
             if held and (last or held[-1].column("unit")[0].as_py() != unit[-1]):
-                yield pairs(pa.Table.from_batches([*held, batch.slice(0, last)]))
+                yield links([*held, batch.slice(0, last)])
                 held = []
             elif last:
-                yield pairs(pa.Table.from_batches([batch.slice(0, last)]))
+                yield links([batch.slice(0, last)])
             held.append(batch.slice(last))
         if held:
-            yield pairs(pa.Table.from_batches(held))
+            yield links(held)
 
     return run
 
@@ -183,7 +221,7 @@ def link_texts(df: DataFrame, n: int, percent: int, key: str = "doc_id", text: s
     rows = cut(texts.mapInArrow(_profiles(n, band_count(percent)), profile))
     own = rows.filter("digest is not null").groupBy("digest").agg(
         *[F.first(c).alias(c) for c in ("n_shingles", "counts", "buckets")])
-    places = own.select("digest", F.explode("buckets").alias("bucket"))
+    places = own.select("digest", F.posexplode("buckets").alias("band", "bucket"))
     places = cut(join_group_best(places, "bucket", "digest", "least", size="members", least_rows=2))
     shingles = _shingles_of_members(texts, n, places.select("digest"))
 
@@ -193,15 +231,14 @@ def link_texts(df: DataFrame, n: int, percent: int, key: str = "doc_id", text: s
     labelled = places.join(roots.withColumnRenamed("node", "digest"), "digest", "left").withColumn("root", F.coalesce("root", "digest"))
     mixed = (labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("bucket"))
     # A bucket of b blocks has a unit for each pair of them, and a member goes to b of these.
-    blocks = F.ceil(F.col("members") / BLOCK)
     block = F.pmod(F.xxhash64("digest"), F.col("blocks"))
-    units = (labelled.join(mixed, "bucket").withColumn("blocks", blocks).withColumn("block", block)
+    units = (labelled.join(mixed, "bucket").withColumn("blocks", F.ceil(F.col("members") / BLOCK)).withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .select("digest", "root", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("unit"))
-             .join(own.select("digest", "n_shingles", "counts"), "digest")
+             .select("digest", "root", "band", "block",
+                     F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("unit"))
+             .join(own, "digest").join(shingles, "digest")
              .repartition("unit").sortWithinPartitions("unit"))
-    pairs = units.mapInArrow(_bucket_pairs(percent), "a LONG, b LONG").distinct()
-    further = _verified(pairs, shingles, percent)
+    further = units.mapInArrow(_unit_links(percent), "a LONG, b LONG").distinct()
     roots = connect(links.unionByName(further))
 
     found = (rows.select("key", "n_shingles", "digest").join(roots.withColumnRenamed("node", "digest"), "digest", "left")

@@ -41,7 +41,7 @@ def varied(rng, words, changes):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("block", [4096, 8])
+@pytest.mark.parametrize("block", [1024, 8])
 def test_components_match_comparing_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rng = random.Random(2)
