@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from stumpline.plans.ingest import _ledger_rows, done_urls, overs_feed, parsed_cards, scorecard_feed
 from stumpline.sources import extract as X
 from stumpline.sources.pages import latest_fetch
-from stumpline.sources.sinks import BATCH_COLUMN, append_batch, read_appended, table_exists
+from stumpline.sources.sinks import BATCH_COLUMN, append_batch, has_data, read_appended, table_exists
 from stumpline.sources.tables import schema
 
 TABLES = ("overs", "scores", "batting", "bowling", "ledger", "seen_matches", "seen_cards")
@@ -38,12 +38,9 @@ def stream_source(path: str) -> str:
 
 def _batches(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """All batches of a parsed-pages table (empty, typed like ``like``, before any file exists)."""
-    from pyspark.errors import AnalysisException
-
-    try:
+    if has_data(spark, path):
         return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], like.schema).withColumn(BATCH_COLUMN, F.lit(None).cast("string"))
+    return spark.createDataFrame([], like.schema).withColumn(BATCH_COLUMN, F.lit(None).cast("string"))
 
 
 def process_batch(batch: DataFrame, batch_id: int, *, start_ledger: DataFrame, root: str, token: str) -> None:
@@ -97,10 +94,10 @@ def process_batch(batch: DataFrame, batch_id: int, *, start_ledger: DataFrame, r
     report_o = report_o.select("url", "status").unionByName(wait_o.withColumn("status", F.lit("incomplete")))
     report_c = report_c.select("url", "status").unionByName(wait_c.withColumn("status", F.lit("incomplete")))
 
-    append_batch(overs_rows, paths["overs"], bid)
-    append_batch(score_rows, paths["scores"], bid)
-    append_batch(bat, paths["batting"], bid)
-    append_batch(bowl, paths["bowling"], bid)
+    append_batch(overs_rows, paths["overs"], bid, source="url")
+    append_batch(score_rows, paths["scores"], bid, source="url")
+    append_batch(bat, paths["batting"], bid, source="url")
+    append_batch(bowl, paths["bowling"], bid, source="url")
     rows = _ledger_rows(report_o, "overs").unionByName(_ledger_rows(report_c, "scorecard"))
     append_batch(rows, paths["ledger"], bid, partition_by=())
 

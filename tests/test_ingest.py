@@ -43,6 +43,29 @@ def test_match_centre_statuses_and_rerun(spark, scratch_dir):
     assert _bag(read_appended(spark, paths["scores"], "scores")) == scores1
 
 
+def test_crash_before_the_ledger_write_and_a_new_match(spark, scratch_dir):
+    paths = {n: os.path.join(scratch_dir, n) for n in ("overs", "scores", "ledger", "r1", "r2")}
+    every = pages_frame(spark)
+    early = every.where(F.col("url") != f"{BASE}/match/2")
+    I.match_centre_ingest(spark, early, _empty_ledger(spark), paths["overs"], paths["scores"], paths["ledger"], paths["r1"])
+    assert read_appended(spark, paths["overs"], "overs").count() == 4
+    # As after a crash, the ledger knows of nothing, and match 2 has come in.
+    I.match_centre_ingest(spark, every, _empty_ledger(spark), paths["overs"], paths["scores"], paths["ledger"], paths["r2"])
+    overs = read_appended(spark, paths["overs"], "overs")
+    assert overs.count() == overs.distinct().count() == 8
+    assert read_appended(spark, paths["scores"], "scores").count() == 6
+
+
+def test_every_attempt_stays_in_the_ledger(spark, scratch_dir):
+    paths = {n: os.path.join(scratch_dir, n) for n in ("overs", "scores", "ledger", "r1", "r2", "r3")}
+    sizes = []
+    for run in ("r1", "r2", "r3"):
+        ledger = read_appended(spark, paths["ledger"], "ledger")
+        I.match_centre_ingest(spark, pages_frame(spark), ledger, paths["overs"], paths["scores"], paths["ledger"], paths[run])
+        sizes.append(read_appended(spark, paths["ledger"], "ledger").count())
+    assert sizes == [5, 8, 11]
+
+
 def test_replayed_batch_adds_nothing(spark, scratch_dir):
     rows = X.extract_scores(pages_frame(spark)).select([f.name for f in schema("scores").fields])
     path = os.path.join(scratch_dir, "scores")
