@@ -7,7 +7,7 @@ estimates of all depths. The weight of a node against the nodes below it follows
 either would have coded the training texts.
 
 Counting runs over all training texts: tasks count byte strings of ``DEPTH + 1``, and Spark sums
-them and builds the tree level by level. Scoring needs the tree in every task, so it goes into
+them. Contexts that end alike make a branch of the tree, and each branch is built by itself. Scoring needs the tree in every task, so it goes into
 a table of fixed size, where each slot keeps the node with the most counts. A missing node
 leaves the decision to the shorter contexts, and the probabilities still add up to 1.
 
@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.llm.tables import cut, read_documents, text_of
@@ -34,7 +34,9 @@ DEPTH = 5
 TREE_SLOTS = 2**22
 #: Most frequent words that every task knows; the counts of all others are joined.
 KNOWN_WORDS = 2**20
-#: Distinct items that a counting task holds before it passes them on.
+#: Byte strings whose probabilities a task remembers.
+REMEMBERED = 2**22
+#: Items that a counting task holds before it passes them on.
 HELD_COUNTS = 3_000_000
 #: The token after the last word of every text.
 END = np.int64(-1)
@@ -57,16 +59,22 @@ def byte_strings(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Tally:
-    """Counts of 64-bit items, merged now and then."""
+    """Counts of 64-bit items, merged when they are taken."""
 
     def __init__(self):
-        self.items, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+        self.held = 0
 
     def add(self, items: np.ndarray) -> None:
-        new, n = np.unique(items, return_counts=True)
-        both, at = np.unique(np.concatenate((self.items, new)), return_inverse=True)
-        self.counts = np.bincount(at, np.concatenate((self.counts, n)), len(both)).astype(np.int64)
-        self.items = both
+        self.parts.append(np.unique(items, return_counts=True))
+        self.held += len(self.parts[-1][0])
+
+    def take(self) -> tuple[np.ndarray, np.ndarray]:
+        """The items so far and their counts, which are then forgotten."""
+        items, at = np.unique(np.concatenate([x for x, _ in self.parts]), return_inverse=True)
+        counts = np.bincount(at, np.concatenate([n for _, n in self.parts]), len(items)).astype(np.int64)
+        self.__init__()
+        return items, counts
 
 
 def count_corpus(df: DataFrame, text: str = "text") -> DataFrame:
@@ -77,10 +85,10 @@ def count_corpus(df: DataFrame, text: str = "text") -> DataFrame:
 
         def passed_on(least: int) -> Iterator[pa.RecordBatch]:
             for kind, own in tallies.items():
-                if len(own.items) > least:
-                    yield pa.record_batch([pa.array([kind] * len(own.items)), pa.array(own.items), pa.array(own.counts)],
+                if own.held > least:
+                    items, counts = own.take()
+                    yield pa.record_batch([pa.array(np.full(len(items), kind)), pa.array(items), pa.array(counts)],
                                           names=["kind", "item", "n"])
-                    tallies[kind] = Tally()
 
         for batch in batches:
             for part in text_slices(batch, "text"):
@@ -94,11 +102,52 @@ def count_corpus(df: DataFrame, text: str = "text") -> DataFrame:
             .groupBy("kind", "item").agg(F.sum("n").alias("n")))
 
 
-def _log_gamma(x: Column) -> Column:
-    """Stirling's series, four steps up, where it is exact to about 1e-9."""
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """Stirling's series, four steps up, where it is exact to about 1e-8."""
     y = x + 4
-    series = (y - 0.5) * F.ln(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y)
-    return series - F.ln(x * (x + 1) * (x + 2) * (x + 3))
+    series = (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3)
+    return series - np.log(x * (x + 1) * (x + 2) * (x + 3))
+
+
+@dataclass
+class _Level:
+    """The nodes of one depth. ``key`` is the context and, in its lowest 8 bits, the node."""
+
+    key: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    own: np.ndarray
+    mixed: np.ndarray
+
+    @classmethod
+    def of(cls, key: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None = None) -> _Level:
+        """Sum up rows of equal keys. ``below``: how well the nodes below coded, if there are any."""
+        key, at = np.unique(key, return_inverse=True)
+        zeros, ones = (np.bincount(at, x, len(key)) for x in (zeros, ones))
+        own = coded = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
+        if below is None:
+            return cls(key, zeros, ones, np.ones(len(key)), coded)
+        # Half the weight a priori each: own estimate, or the product of the nodes below.
+        below = np.bincount(at, below, len(key))
+        mixed = math.log(0.5) + np.logaddexp(own, below)
+        return cls(key, zeros, ones, np.exp(math.log(0.5) + own - mixed), mixed)
+
+    def above(self, depth: int) -> _Level:
+        """The nodes of the contexts with ``depth`` bytes, which leave out the oldest byte of these."""
+        return self.of(self.key & ((1 << 8 * (depth + 1)) - 1), self.zeros, self.ones, self.mixed)
+
+    def table(self, depth: int) -> pa.RecordBatch:
+        total = self.zeros + self.ones
+        return pa.record_batch(
+            [pa.array(np.full(len(total), depth, np.int32)), pa.array(self.key >> 8), pa.array((self.key & 255).astype(np.int32)),
+             pa.array(total.astype(np.int64)), pa.array((self.ones + 0.5) / (total + 1)), pa.array(self.own),
+             pa.array(self.zeros.astype(np.int64)), pa.array(self.ones.astype(np.int64)), pa.array(self.mixed)],
+            names=["depth", "context", "node", "n", "p", "own", "zeros", "ones", "mixed"])
+
+
+#: Contexts that share this many last bytes are handled by one task at a time.
+SHARED_BYTES = 2
+NODES = "depth INT, context LONG, node INT, n LONG, p DOUBLE, own DOUBLE, zeros LONG, ones LONG, mixed DOUBLE"
 
 
 def build_tree(strings: DataFrame) -> DataFrame:
@@ -107,39 +156,33 @@ def build_tree(strings: DataFrame) -> DataFrame:
     ``context`` holds the last ``depth`` bytes, ``node`` a 1 and the decisions made so far,
     ``p`` is the estimate of a one, and ``own`` the weight against deeper nodes.
     """
-    byte = F.expr("int(item & 255)")
-    steps = F.explode(F.sequence(F.lit(0), F.lit(7)))
-    bits = (strings.select(F.shiftright("item", 8).alias("context"), byte.alias("byte"), "n", steps.alias("step"))
-            .select("context", F.expr("shiftright(256 | byte, 8 - step)").alias("node"), "n",
-                    F.expr("shiftright(byte, 7 - step) & 1").alias("bit")))
-    counts = bits.groupBy("context", "node").agg(
-        F.sum(F.when(F.col("bit") == 0, F.col("n")).otherwise(0)).alias("zeros"),
-        F.sum(F.when(F.col("bit") == 1, F.col("n")).otherwise(0)).alias("ones"))
-    levels = []
-    for depth in range(DEPTH, -1, -1):
-        coded = (_log_gamma(F.col("zeros") + 0.5) + _log_gamma(F.col("ones") + 0.5)
-                 - _log_gamma(F.col("zeros") + F.col("ones") + 1.0) - math.log(math.pi))
-        level = counts.withColumn("coded", coded)
-        if depth == DEPTH:
-            level = level.withColumns({"own": F.lit(1.0), "mixed": F.col("coded")})
-        else:
-            # Half the weight a priori each: own estimate, or the product of the nodes below.
-            apart = F.col("below") - F.col("coded")
-            level = level.withColumns({
-                "own": 1 / (1 + F.exp(F.least(apart, F.lit(700.0)))),
-                "mixed": F.greatest("below", "coded") + F.ln(0.5 + 0.5 * F.exp(-F.abs(apart)))})
-        level = cut(level)
-        total = F.col("zeros") + F.col("ones")
-        levels.append(level.select(F.lit(depth).alias("depth"), "context", "node", total.alias("n"),
-                                   ((F.col("ones") + 0.5) / (total + 1)).alias("p"), "own"))
-        if depth:
-            mask = (1 << 8 * (depth - 1)) - 1
-            counts = level.groupBy(F.col("context").bitwiseAND(F.lit(mask)).alias("context"), "node").agg(
-                F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("below"))
-    tree = levels[0]
-    for level in levels[1:]:
-        tree = tree.unionByName(level)
-    return tree
+
+    def deep(rows: pa.Table) -> pa.Table:
+        item, n = (rows.column(c).to_numpy() for c in ("item", "n"))
+        step = np.arange(8)[:, None]
+        node, one = (256 | item & 255) >> (8 - step), (item & 255) >> (7 - step) & 1
+        key = (item >> 8 << 8) | node
+        level = _Level.of(key.ravel(), (n * (1 - one)).ravel(), (n * one).ravel())
+        tables = [level.table(DEPTH)]
+        for depth in range(DEPTH - 1, SHARED_BYTES - 1, -1):
+            level = level.above(depth)
+            tables.append(level.table(depth))
+        return pa.Table.from_batches(tables)
+
+    def shallow(rows: pa.Table) -> pa.Table:
+        # At most 255 nodes for each pair of bytes, whatever the size of the corpus.
+        key = rows.column("context").to_numpy() << 8 | rows.column("node").to_numpy()
+        level = _Level(key, *(rows.column(c).to_numpy() for c in ("zeros", "ones", "own", "mixed")))
+        tables = []
+        for depth in range(SHARED_BYTES - 1, -1, -1):
+            level = level.above(depth)
+            tables.append(level.table(depth))
+        return pa.Table.from_batches(tables)
+
+    shared = F.col("item").bitwiseAND(F.lit(((1 << 8 * SHARED_BYTES) - 1) << 8))
+    nodes = cut(strings.withColumn("shared", shared).groupBy("shared").applyInArrow(deep, NODES))
+    top = nodes.filter(F.col("depth") == SHARED_BYTES).groupBy("depth").applyInArrow(shallow, NODES)
+    return nodes.unionByName(top).drop("zeros", "ones", "mixed")
 
 
 def _places(depth: int | np.ndarray, context: np.ndarray) -> np.ndarray:
@@ -157,6 +200,24 @@ class ContextTree:
     marks: np.ndarray
     ones: np.ndarray
     own: np.ndarray
+    #: Strings and their results by a hash of the string; made by the first use.
+    memory: tuple[np.ndarray, np.ndarray] | None = None
+
+    def remembered(self, strings: np.ndarray) -> np.ndarray:
+        """``log_probabilities``, which looks up strings that came before."""
+        if self.memory is None:
+            self.memory = np.full(REMEMBERED, -1, np.int64), np.zeros(REMEMBERED)
+        known, results = self.memory
+        place = ((strings.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)).astype(np.int64)
+        found = results[place]
+        missing = np.flatnonzero(known[place] != strings)
+        if len(missing):
+            new, first, at = np.unique(strings[missing], return_index=True, return_inverse=True)
+            computed = self.log_probabilities(new)
+            found[missing] = computed[at]
+            slot = place[missing[first]]
+            known[slot], results[slot] = new, computed
+        return found
 
     def log_probabilities(self, strings: np.ndarray) -> np.ndarray:
         """Natural logarithm of the last byte's probability after the others, for each byte string."""
@@ -246,8 +307,7 @@ def score_texts(df: DataFrame, training: DataFrame, text: str = "text") -> DataF
             for part in text_slices(batch, "text"):
                 column = part.column("text")
                 strings, rows = byte_strings(column)
-                distinct, at = np.unique(strings, return_inverse=True)
-                score = np.add.reduceat(model.log_probabilities(distinct)[at], rows[:-1]) / math.log(10)
+                score = np.add.reduceat(model.remembered(strings), rows[:-1]) / math.log(10)
                 found = words_of(column, BY_SPACE)
                 tokens = np.insert(found.hashes.view(np.int64), found.rows[1:], END)
                 ends = found.rows + np.arange(len(found.rows))
