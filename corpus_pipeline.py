@@ -7,13 +7,12 @@ checkpoint folder and reads it back for the next, so a lost executor costs one s
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.llm import decontamination, exact_dedup, language_id, near_duplicates, packing
 from stumpline.llm.encoding import tokenizer_path
-from stumpline.llm.tables import read_documents, shared_folder
+from stumpline.llm.tables import read_documents
+from stumpline.session import run_folder
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -58,7 +57,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents in ``folder``."""
     docs = read_documents(spark, folder)
-    path = f"{shared_folder(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    path = run_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, folder).write.parquet(f"{path}/{name}")
         docs = spark.read.parquet(f"{path}/{name}")

@@ -1,37 +1,23 @@
-"""Helpers shared by the document operators: readers, gapless numbering, shared folders."""
+"""Helpers shared by the document operators: readers, gapless numbering, joins that spread hot keys."""
 
 from __future__ import annotations
 
 import math
-import tempfile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stumpline.session import checkpoint_dir
+
 
 def read_documents(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """The stored table ``name`` of ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``, which all executors reach; set as checkpoint folder.
-
-    Only a local session, whose executors share the driver's disk, may leave it unset.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="stumpline-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def cut(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, so that later reads don't compute it again."""
-    shared_folder(df.sparkSession)
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint()
 
 

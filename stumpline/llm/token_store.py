@@ -21,16 +21,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stumpline.llm.encoding import encoder, tokenizer_path
-from stumpline.llm.tables import cut, read_documents, shared_folder, text_of
+from stumpline.llm.tables import cut, read_documents, text_of
 from stumpline.llm.words import text_slices
+from stumpline.session import run_folder
 
 #: Sequences in a record batch.
 BATCH_SEQUENCES = 64
-FILES = "part INT, path STRING, n_tokens LONG, n_sequences LONG, n_documents LONG"
+FILES = "part LONG, path STRING, n_tokens LONG, n_sequences LONG, n_documents LONG"
 
 
 def store_schema(length: int, vocabulary: int) -> pa.Schema:
@@ -135,13 +137,9 @@ def write_sequences(df: DataFrame, path: str, vocabulary: str, end_id: int, leng
                     writer.add(k, np.append(np.frombuffer(ids, "<u4"), end_id))
         if writer:
             writer.close()
-            from pyspark import TaskContext
-
-            yield pa.record_batch([pa.array([x]) for x in (
-                pa.scalar(TaskContext.get().partitionId(), pa.int32()).as_py(), name, writer.n_tokens,
-                writer.n_sequences, writer.n_documents)], schema=pa.schema(
-                    {"part": pa.int32(), "path": pa.string(), "n_tokens": pa.int64(), "n_sequences": pa.int64(),
-                     "n_documents": pa.int64()}))
+            row = {"part": TaskContext.get().partitionId(), "path": name, "n_tokens": writer.n_tokens,
+                   "n_sequences": writer.n_sequences, "n_documents": writer.n_documents}
+            yield pa.RecordBatch.from_pylist([row])
 
     ordered = (df.select(F.col(key).cast("long").alias("key"), text_of(text).alias("text"))
                .repartitionByRange("key").sortWithinPartitions("key"))
@@ -170,6 +168,6 @@ def read_documents_back(files: DataFrame) -> DataFrame:
 
 def run_token_store(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Write all documents as byte-level token ids, then list them from the written files."""
-    path = f"{shared_folder(spark).rstrip('/')}/tokens-{uuid.uuid4().hex}"
-    files = write_sequences(read_documents(spark, folder), path, tokenizer_path("byte_bpe_50k.json", tokenizers), end_id=2)
+    vocabulary = tokenizer_path("byte_bpe_50k.json", tokenizers)
+    files = write_sequences(read_documents(spark, folder), run_folder(spark, "tokens"), vocabulary, end_id=2)
     return read_documents_back(files)

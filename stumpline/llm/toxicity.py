@@ -272,7 +272,8 @@ def train(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         raise ValueError("labels of both kinds are needed")
     toxic = min(counts[1], SAMPLE_TEXTS // 2)
     share = {1: toxic / counts[1], 0: min(1.0, (SAMPLE_TEXTS - toxic) / counts[0])}
-    chosen = known.filter(F.col("draw") < F.when(F.col("label") == 1, int(share[1] * 10**6)).otherwise(int(share[0] * 10**6)))
+    limit = F.when(F.col("label") == 1, int(share[1] * 10**6)).otherwise(int(share[0] * 10**6))
+    chosen = known.filter(F.col("draw") < limit)
     rows = (df.select(F.col(key).alias("key"), text_of(text).alias("text"))
             .join(F.broadcast(chosen.select("key", "label").dropDuplicates(["key"])), "key").select("text", "label", F.xxhash64("key").alias("owner")))
 
