@@ -222,6 +222,9 @@ def link_texts(df: DataFrame, n: int, percent: int, key: str = "doc_id", text: s
     own = rows.filter("digest is not null").groupBy("digest").agg(
         *[F.first(c).alias(c) for c in ("n_shingles", "counts", "buckets")])
     places = own.select("digest", F.posexplode("buckets").alias("band", "bucket"))
+    # Most buckets have one member. Their rows go before anything else is shuffled.
+    shared = places.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).filter("members > 1").select("bucket")
+    places = flag_members(places, F.col("bucket"), shared, "shared").filter("shared").drop("shared")
     places = cut(join_group_best(places, "bucket", "digest", "least", size="members", least_rows=2))
     shingles = _shingles_of_members(texts, n, places.select("digest"))
 
