@@ -84,10 +84,12 @@ def fit(features: np.ndarray, labels: list[str], ridge: float = 1e-3) -> Languag
     languages = sorted(set(labels))
     codes = codewords(len(languages))
     target = codes[[languages.index(x) for x in labels]]
-    mean, middle = features.mean(0), target.mean(0)
-    x = (features - mean).astype(np.float64)
-    weights = np.linalg.solve(x.T @ x / len(x) + ridge * np.eye(x.shape[1]) * max(x.var(0).sum(), 1e-9),
-                              x.T @ (target - middle) / len(x))
+    mean, middle = features.mean(0, dtype=np.float64), target.mean(0)
+    # Moments of centred features, without a centred copy of them.
+    spread = (features.T @ features).astype(np.float64) / len(features) - np.outer(mean, mean)
+    shared = features.T @ (target - middle).astype(np.float32) / len(features)
+    spread[np.diag_indices(FEATURES)] += ridge * max(np.trace(spread), 1e-9)
+    weights = np.linalg.solve(spread, shared)
     return LanguageModel(languages, codes, weights.astype(np.float32), (middle - mean @ weights).astype(np.float32))
 
 
