@@ -14,38 +14,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stumpline.llm.tables import cut, free_name, read_documents, text_of
+from stumpline.llm.tables import cut, flag_members, free_name, join_group_best, read_documents, text_of
 
 #: Characters of the start of a text that the second level hashes.
 PREFIX_CHARS = 256
-#: Bits of the bitmap of shared keys: 4 MB, whatever the table's size.
-BITMAP_BITS = 2**25
 
 
-def _key_slot(text: Column) -> tuple[Column, Column]:
-    """Length and prefix hash of a text."""
-    return F.octet_length(text), F.xxhash64(F.substring(text, 1, PREFIX_CHARS))
+def _start(text: Column) -> Column:
+    """Length and prefix hash of a text, as one number."""
+    return F.xxhash64(F.octet_length(text), F.xxhash64(F.substring(text, 1, PREFIX_CHARS)))
 
 
 def mark_candidates(df: DataFrame, text: str, to: str) -> DataFrame:
     """Add the flag ``to``: true where another row may have the same text, false where none has."""
-    length, prefix = _key_slot(text_of(text))
-    slot = F.pmod(F.xxhash64("length", "prefix"), F.lit(BITMAP_BITS))
-    shared = (df.select(length.alias("length"), prefix.alias("prefix"))
+    shared = (df.select(F.octet_length(text_of(text)).alias("length"),
+                        F.xxhash64(F.substring(text_of(text), 1, PREFIX_CHARS)).alias("prefix"))
               .groupBy("length", "prefix").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
-              .select(slot.alias("slot")))
-    part, bits = free_name(df, "bitmap_part"), free_name(df, "bitmap")
-    bitmap = (shared.groupBy(F.expr("bitmap_bucket_number(slot)").alias(part))
-              .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias(bits)))
-    place, at = free_name(df, "bitmap_slot"), free_name(df, "bitmap_at")
-    marked = (df.withColumn(place, F.pmod(F.xxhash64(length, prefix), F.lit(BITMAP_BITS)))
-              .withColumns({part: F.expr(f"bitmap_bucket_number({place})"),
-                            at: F.expr(f"bitmap_bit_position({place})")})
-              .join(F.broadcast(bitmap), part, "left"))
-    byte = F.conv(F.hex(F.expr(f"substring({bits}, int({at} div 8) + 1, 1)")), 16, 10).cast("int")
-    bit = F.expr(f"int({at} % 8)")
-    is_set = F.getbit(byte, bit) == 1
-    return marked.withColumn(to, F.coalesce(is_set, F.lit(False))).drop(part, bits, place, at)
+              .select(F.xxhash64("length", "prefix").alias("start")))
+    return flag_members(df, _start(text_of(text)), shared, to)
 
 
 def duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -57,8 +43,7 @@ def duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = cut(mark_candidates(df.select(F.col(key), F.col(text)), text, "candidate")
                .select(F.col(key), F.sha2(text_of(text), 256).alias("text_sha256"), "candidate"))
     shared = rows.filter("candidate")
-    groups = shared.groupBy("text_sha256").agg(F.max(key).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    found = shared.join(groups, "text_sha256")
+    found = join_group_best(shared, "text_sha256", key, "keep_id", best=F.max, size="group_size")
     alone = rows.filter("not candidate").withColumns({"keep_id": F.col(key), "group_size": F.lit(1).cast("long")})
     return (alone.unionByName(found)
             .select(F.col(key), "keep_id", "group_size", F.col(key).eqNullSafe(F.col("keep_id")).alias("kept"),
