@@ -15,10 +15,13 @@ import struct
 from tokenizers import Tokenizer
 
 #: Pieces kept by a process; beyond it they are forgotten and encoded anew.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 1_000_000
 _LETTER, _NUMBER, _SPACE = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼½¾", "\\t-\\r \\x85\\xa0"
 _OTHER = f"[^{_SPACE}{_LETTER}{_NUMBER}]+"
 _SHORT = "'(?:s|t|re|ve|m|ll|d)"
+# Byte-level vocabularies write bytes as characters: printable ones as themselves, others from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_AS_CHARACTERS = dict(zip([b for b in range(256) if b not in _PRINTABLE], range(256, 512)))
 #: Characters whose class the patterns below know.
 _UNKNOWN = re.compile("[^\\x00-\\u024f\\u2010-\\u2027\\u2030-\\u205e]")
 _WITH_SPACES = re.compile(f" ?[{_LETTER}]+|{_SHORT}| ?[{_NUMBER}]+| ?{_OTHER}|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
@@ -45,9 +48,15 @@ class Encoder:
         self.pattern = _WITHOUT_SPACES if self.lower else _WITH_SPACES
         self.ids: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (x.ids for x in found)]
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces, which the vocabulary's model encodes without splitting them again."""
+        encode = self.tokenizer.model.tokenize
+        found = (encode(x.encode().decode("latin-1").translate(_AS_CHARACTERS)) for x in pieces)
+        return [struct.pack(f"<{len(x)}I", *[token.id for token in x]) for x in found]
+
+    def _encode_whole(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         plain = [t.isascii() or not _UNKNOWN.search(t) for t in texts]
@@ -56,8 +65,8 @@ class Encoder:
             self.ids.clear()
         known = self.ids
         missing = list(set().union(*pieces).difference(known))
-        known.update(zip(missing, self._encode(missing)))
-        return [b"".join(map(known.__getitem__, own)) if p else self._encode([t])[0]
+        known.update(zip(missing, self._encode_pieces(missing)))
+        return [b"".join(map(known.__getitem__, own)) if p else self._encode_whole(t)
                 for t, p, own in zip(texts, plain, pieces)]
 
 
