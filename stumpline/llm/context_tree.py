@@ -7,9 +7,12 @@ estimates of all depths. The weight of a node against the nodes below it follows
 either would have coded the training texts.
 
 Counting runs over all training texts: tasks count byte strings of ``DEPTH + 1``, and Spark sums
-them. Contexts that end alike make a branch of the tree, and each branch is built by itself. Scoring needs the tree in every task, so it goes into
-a table of fixed size, where each slot keeps the node with the most counts. A missing node
-leaves the decision to the shorter contexts, and the probabilities still add up to 1.
+them. Contexts that end alike make a branch of the tree. Tasks build whole branches from the
+counts and use all of their nodes, so the tree grows with the training texts. Where a context was
+never met, the decision is left to the shorter ones, and the probabilities still add up to 1.
+
+A text's score is the sum over its byte strings. Every task knows the results of the most frequent
+strings. The others are listed, scored once each in their branches, and joined to their texts.
 
 Texts are read with A-Z as a-z. A text's probability includes its end, so an empty one has a
 score too.
@@ -27,15 +30,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.llm.tables import cut, read_documents, text_of
-from stumpline.llm.words import BY_SPACE, mix, text_bytes, text_slices, words_of
+from stumpline.llm.words import BY_SPACE, text_bytes, text_slices, words_of
 
 DEPTH = 5
-#: Slots of the tree's table: 40 MB in all, whatever the size of the corpus.
-TREE_SLOTS = 2**22
+#: Most frequent byte strings whose results every task knows; those of all others are joined.
+KNOWN_STRINGS = 2**21
 #: Most frequent words that every task knows; the counts of all others are joined.
 KNOWN_WORDS = 2**20
-#: Byte strings whose probabilities a task remembers.
+#: Byte strings that a task remembers, so that it rarely searches the known ones.
 REMEMBERED = 2**22
+#: Byte strings whose branches a task builds at a time; a larger branch is built by itself.
+BUILT_STRINGS = 200_000
 #: Items that a counting task holds before it passes them on.
 HELD_COUNTS = 3_000_000
 #: The token after the last word of every text.
@@ -136,131 +141,141 @@ class _Level:
         """The nodes of the contexts with ``depth`` bytes, which leave out the oldest byte of these."""
         return self.of(self.key & ((1 << 8 * (depth + 1)) - 1), self.zeros, self.ones, self.mixed)
 
-    def table(self, depth: int) -> pa.RecordBatch:
-        total = self.zeros + self.ones
-        return pa.record_batch(
-            [pa.array(np.full(len(total), depth, np.int32)), pa.array(self.key >> 8), pa.array((self.key & 255).astype(np.int32)),
-             pa.array(total.astype(np.int64)), pa.array((self.ones + 0.5) / (total + 1)), pa.array(self.own),
-             pa.array(self.zeros.astype(np.int64)), pa.array(self.ones.astype(np.int64)), pa.array(self.mixed)],
-            names=["depth", "context", "node", "n", "p", "own", "zeros", "ones", "mixed"])
-
 
-#: Contexts that share this many last bytes are handled by one task at a time.
+#: Contexts that share this many last bytes make a branch.
 SHARED_BYTES = 2
-NODES = "depth INT, context LONG, node INT, n LONG, p DOUBLE, own DOUBLE, zeros LONG, ones LONG, mixed DOUBLE"
 
 
-def build_tree(strings: DataFrame) -> DataFrame:
-    """All nodes, from the counts of byte strings (``item``, ``n``).
+def _keys(strings: np.ndarray, node: np.ndarray, depth: int) -> np.ndarray:
+    """The keys of nodes in the contexts of ``depth`` bytes before each string's last."""
+    return (strings >> 8 << 8 | node) & ((1 << 8 * (depth + 1)) - 1)
+
+
+def build_levels(strings: np.ndarray, n: np.ndarray, least: int = 0) -> list[_Level]:
+    """The nodes of depths ``least`` to ``DEPTH``, from all strings of some branches and their counts."""
+    step = np.arange(8)[:, None]
+    node, one = (256 | strings & 255) >> (8 - step), (strings & 255) >> (7 - step) & 1
+    levels = [_Level.of(_keys(strings, node, DEPTH).ravel(), (n * (1 - one)).ravel(), (n * one).ravel())]
+    for depth in range(DEPTH - 1, least - 1, -1):
+        levels.append(levels[-1].above(depth))
+    return levels[::-1]
 
-    ``context`` holds the last ``depth`` bytes, ``node`` a 1 and the decisions made so far,
-    ``p`` is the estimate of a one, and ``own`` the weight against deeper nodes.
+
+def log_probabilities(strings: np.ndarray, levels: list[_Level]) -> np.ndarray:
+    """Natural logarithm of the last byte's probability after the others, for each byte string.
+
+    ``levels`` are those of depths 0 to ``DEPTH``.
+    """
+    total = np.zeros(len(strings))
+    for step in range(8):
+        node, bit = (256 | strings & 255) >> (8 - step), (strings & 255) >> (7 - step) & 1
+        one, left, last = np.zeros(len(strings)), np.ones(len(strings)), np.full(len(strings), 0.5)
+        for depth, level in enumerate(levels):
+            if not len(level.key):
+                break
+            key = _keys(strings, node, depth)
+            place = np.minimum(np.searchsorted(level.key, key), len(level.key) - 1)
+            known = level.key[place] == key
+            zeros, ones = level.zeros[place], level.ones[place]
+            last = np.where(known, (ones + 0.5) / (zeros + ones + 1), last)
+            share = left * np.where(known, level.own[place], 0)
+            one += share * last
+            left -= share
+        one += left * last
+        total += np.log(np.where(bit == 1, one, 1 - one))
+    return total
+
+
+def _by_branch(strings: DataFrame) -> DataFrame:
+    branch = F.col("item").bitwiseAND(F.lit(((1 << 8 * SHARED_BYTES) - 1) << 8))
+    return strings.withColumn("branch", branch).repartition("branch").sortWithinPartitions("branch")
+
+
+def _whole_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows, sorted by ``branch``, in tables of about ``BUILT_STRINGS`` that split no branch."""
+    held, rows = [], 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held.append(batch)
+        rows += batch.num_rows
+        last = batch.column("branch")[batch.num_rows - 1].as_py()
+        if rows >= BUILT_STRINGS and held[0].column("branch")[0].as_py() != last:
+            table = pa.Table.from_batches(held)
+            end = int(np.searchsorted(table.column("branch").to_numpy(), last))
+            yield table.slice(0, end)
+            held, rows = table.slice(end).to_batches(), table.num_rows - end
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def shared_levels(strings: DataFrame) -> list[_Level]:
+    """The nodes above all branches, from the counts of byte strings (``item``, ``n``).
+
+    There are at most 255 for each context of fewer than ``SHARED_BYTES`` bytes.
     """
 
-    def deep(rows: pa.Table) -> pa.Table:
-        item, n = (rows.column(c).to_numpy() for c in ("item", "n"))
-        step = np.arange(8)[:, None]
-        node, one = (256 | item & 255) >> (8 - step), (item & 255) >> (7 - step) & 1
-        key = (item >> 8 << 8) | node
-        level = _Level.of(key.ravel(), (n * (1 - one)).ravel(), (n * one).ravel())
-        tables = [level.table(DEPTH)]
-        for depth in range(DEPTH - 1, SHARED_BYTES - 1, -1):
-            level = level.above(depth)
-            tables.append(level.table(depth))
-        return pa.Table.from_batches(tables)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_branches(batches):
+            level = build_levels(*(rows.column(c).to_numpy() for c in ("item", "n")), SHARED_BYTES)[0]
+            yield pa.record_batch([pa.array(x) for x in (level.key & ((1 << 8 * SHARED_BYTES) - 1), level.zeros, level.ones, level.mixed)],
+                                  names=["key", "zeros", "ones", "mixed"])
 
-    def shallow(rows: pa.Table) -> pa.Table:
-        # At most 255 nodes for each pair of bytes, whatever the size of the corpus.
-        key = rows.column("context").to_numpy() << 8 | rows.column("node").to_numpy()
-        level = _Level(key, *(rows.column(c).to_numpy() for c in ("zeros", "ones", "own", "mixed")))
-        tables = []
-        for depth in range(SHARED_BYTES - 1, -1, -1):
-            level = level.above(depth)
-            tables.append(level.table(depth))
-        return pa.Table.from_batches(tables)
+    sums = (_by_branch(strings).mapInArrow(run, "key LONG, zeros DOUBLE, ones DOUBLE, mixed DOUBLE")
+            .groupBy("key").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "mixed")]).toArrow())
+    levels = [_Level.of(*(sums.column(c).to_numpy() for c in ("key", "zeros", "ones", "mixed")))]
+    for depth in range(SHARED_BYTES - 2, -1, -1):
+        levels.append(levels[-1].above(depth))
+    return levels[::-1]
 
-    shared = F.col("item").bitwiseAND(F.lit(((1 << 8 * SHARED_BYTES) - 1) << 8))
-    nodes = cut(strings.withColumn("shared", shared).groupBy("shared").applyInArrow(deep, NODES))
-    top = nodes.filter(F.col("depth") == SHARED_BYTES).groupBy("depth").applyInArrow(shallow, NODES)
-    return nodes.unionByName(top).drop("zeros", "ones", "mixed")
 
+def score_strings(strings: DataFrame, shared: list[_Level]) -> DataFrame:
+    """``item`` and ``score``, the logarithm of its probability to base 10, of the ``wanted`` byte strings.
 
-def _places(depth: int | np.ndarray, context: np.ndarray) -> np.ndarray:
-    return mix(context.astype(np.uint64) * np.uint64(8) + np.asarray(depth, np.uint64) + np.uint64(1))
+    ``strings`` has all strings of the training texts with their counts ``n``. Wanted ones that
+    were not met there come in rows of their own, where ``n`` is 0.
+    """
+    above = strings.sparkSession.sparkContext.broadcast(shared)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_branches(batches):
+            item, n = (rows.column(c).to_numpy() for c in ("item", "n"))
+            wanted = np.sort(item[rows.column("wanted").to_numpy()])
+            if len(wanted):
+                levels = above.value + build_levels(item[n > 0], n[n > 0], SHARED_BYTES)
+                yield pa.record_batch([pa.array(wanted), pa.array(log_probabilities(wanted, levels) / math.log(10))], names=["item", "score"])
 
-def _slot(place: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Slot and mark of a node; the mark tells the nodes of a slot apart."""
-    key = (place ^ (node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
-    return (key >> np.uint64(40)).astype(np.int64) % TREE_SLOTS, (key >> np.uint64(8)).astype(np.uint16)
+    return _by_branch(strings).mapInArrow(run, "item LONG, score DOUBLE")
 
 
 @dataclass
-class ContextTree:
-    marks: np.ndarray
-    ones: np.ndarray
-    own: np.ndarray
-    #: Strings and their results by a hash of the string; made by the first use.
+class KnownStrings:
+    """Byte strings in order, and their scores."""
+
+    strings: np.ndarray
+    scores: np.ndarray
+    #: Strings and their scores by a hash of the string; made by the first use.
     memory: tuple[np.ndarray, np.ndarray] | None = None
 
-    def remembered(self, strings: np.ndarray) -> np.ndarray:
-        """``log_probabilities``, which looks up strings that came before."""
+    def look_up(self, strings: np.ndarray) -> np.ndarray:
+        """The score of each string, NaN where it is not known."""
         if self.memory is None:
             self.memory = np.full(REMEMBERED, -1, np.int64), np.zeros(REMEMBERED)
-        known, results = self.memory
+        held, scores = self.memory
         place = ((strings.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)).astype(np.int64)
-        found = results[place]
-        missing = np.flatnonzero(known[place] != strings)
-        if len(missing):
+        found = scores[place]
+        missing = np.flatnonzero(held[place] != strings)
+        if len(missing) and len(self.strings):
             new, first, at = np.unique(strings[missing], return_index=True, return_inverse=True)
-            computed = self.log_probabilities(new)
-            found[missing] = computed[at]
+            near = np.minimum(np.searchsorted(self.strings, new), len(self.strings) - 1)
+            own = np.where(self.strings[near] == new, self.scores[near], np.nan)
+            found[missing] = own[at]
             slot = place[missing[first]]
-            known[slot], results[slot] = new, computed
+            held[slot], scores[slot] = new, own
+        elif len(missing):
+            found[missing] = np.nan
         return found
 
-    def log_probabilities(self, strings: np.ndarray) -> np.ndarray:
-        """Natural logarithm of the last byte's probability after the others, for each byte string."""
-        context, byte = strings >> 8, strings & 255
-        places = [_places(d, context & ((1 << 8 * d) - 1)) for d in range(DEPTH + 1)]
-        total = np.zeros(len(strings))
-        for step in range(8):
-            node, bit = (256 | byte) >> (8 - step), byte >> (7 - step) & 1
-            one, left = np.zeros(len(strings), np.float32), np.ones(len(strings), np.float32)
-            last = np.full(len(strings), 0.5, np.float32)
-            for place in places:
-                slot, mark = _slot(place, node)
-                known = self.marks[slot] == mark
-                last = np.where(known, self.ones[slot], last)
-                share = left * np.where(known, self.own[slot], 0)
-                one += share * last
-                left -= share
-            one += left * last
-            total += np.log(np.where(bit == 1, one, 1 - one))
-        return total
-
-
-def tree_table(tree: DataFrame) -> ContextTree:
-    """The tree in a table of fixed size; each slot keeps the node with the most counts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            depth, context, node = (batch.column(c).to_numpy() for c in ("depth", "context", "node"))
-            slot, mark = _slot(_places(depth, context), node)
-            # Marks take 16 bits, estimates and weights 32 each.
-            numbers = [batch.column(c).to_numpy().astype(np.float32) for c in ("p", "own")]
-            yield pa.record_batch([pa.array(slot), batch.column("n"), pa.array(mark.astype(np.int32)), *map(pa.array, numbers)],
-                                  names=["slot", "n", "mark", "p", "own"])
-
-    rows = (tree.mapInArrow(run, "slot LONG, n LONG, mark INT, p FLOAT, own FLOAT")
-            .groupBy("slot").agg(F.max(F.struct("n", "mark", "p", "own")).alias("top"))
-            .select(F.col("slot").cast("int"), "top.mark", "top.p", "top.own").toArrow())
-    slot = rows.column("slot").to_numpy()
-    marks = np.zeros(TREE_SLOTS, np.int32) - 1
-    ones, own = np.full(TREE_SLOTS, 0.5, np.float32), np.zeros(TREE_SLOTS, np.float32)
-    marks[slot], ones[slot], own[slot] = (rows.column(c).to_numpy() for c in ("mark", "p", "own"))
-    return ContextTree(marks, ones, own)
-
 
 @dataclass
 class FrequentWords:
@@ -275,19 +290,37 @@ class FrequentWords:
         return np.log10((count + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
 
 
-def _frequent_words(words: DataFrame) -> tuple[FrequentWords, int]:
-    """The words of more than some count, of which there are ``KNOWN_WORDS`` at most, and that count."""
-    sizes = sorted(words.groupBy("n").count().collect(), reverse=True)
-    total, distinct = sum(n * k for n, k in sizes), sum(k for _, k in sizes)
+def _least_count(sizes: list[tuple[int, int]], most: int) -> int:
+    """The smallest count whose items, with those of larger counts, are ``most`` at most."""
     kept, least = 0, 2**62
     for n, k in sizes:
-        if kept + k > KNOWN_WORDS:
+        if kept + k > most:
             break
         kept, least = kept + k, n
+    return least
+
+
+def _sizes(items: DataFrame) -> list[tuple[int, int]]:
+    """Each count and how many items have it, from the largest."""
+    return sorted(map(tuple, items.groupBy("n").count().collect()), reverse=True)
+
+
+def _frequent_words(words: DataFrame) -> tuple[FrequentWords, int]:
+    """The words of more than some count, of which there are ``KNOWN_WORDS`` at most, and that count."""
+    sizes = _sizes(words)
+    total, distinct = sum(n * k for n, k in sizes), sum(k for _, k in sizes)
+    least = _least_count(sizes, KNOWN_WORDS)
     top = words.filter(F.col("n") >= least).select("item", "n").toArrow().sort_by("item")
     return FrequentWords(top.column("item").to_numpy(), top.column("n").to_numpy(), total, distinct), least
 
 
+def _known_strings(strings: DataFrame, shared: list[_Level]) -> KnownStrings:
+    """The scores of the most frequent byte strings, of which there are ``KNOWN_STRINGS`` at most."""
+    least = _least_count(_sizes(strings), KNOWN_STRINGS)
+    top = score_strings(strings.withColumn("wanted", F.col("n") >= least), shared).toArrow().sort_by("item")
+    return KnownStrings(top.column("item").to_numpy(), top.column("score").to_numpy())
+
+
 def score_texts(df: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
     """``df`` without its text, with these columns about it, learning from the ``training`` texts:
 
@@ -296,18 +329,22 @@ def score_texts(df: DataFrame, training: DataFrame, text: str = "text") -> DataF
     log10 probabilities. New columns replace input columns of the same names.
     """
     counts = cut(count_corpus(training, text))
-    model = tree_table(build_tree(counts.filter("kind = 'bytes'").select("item", "n")))
+    strings = counts.filter("kind = 'bytes'").select("item", "n")
+    above = shared_levels(strings)
     words = counts.filter("kind = 'word'").select("item", "n")
     frequent, least = _frequent_words(words)
-    shared = df.sparkSession.sparkContext.broadcast((model, frequent))
+    shared = df.sparkSession.sparkContext.broadcast((_known_strings(strings, above), frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, frequent = shared.value
+        known_strings, frequent = shared.value
         for batch in batches:
             for part in text_slices(batch, "text"):
                 column = part.column("text")
-                strings, rows = byte_strings(column)
-                score = np.add.reduceat(model.remembered(strings), rows[:-1]) / math.log(10)
+                own, rows = byte_strings(column)
+                score = known_strings.look_up(own)
+                other = np.isnan(score)
+                others = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(other)))[rows].astype(np.int32), pa.array(own[other]))
+                score = np.add.reduceat(np.where(other, 0.0, score), rows[:-1])
                 found = words_of(column, BY_SPACE)
                 tokens = np.insert(found.hashes.view(np.int64), found.rows[1:], END)
                 ends = found.rows + np.arange(len(found.rows))
@@ -317,25 +354,31 @@ def score_texts(df: DataFrame, training: DataFrame, text: str = "text") -> DataF
                 bounds = np.concatenate(([0], np.cumsum(~known)))[ends]
                 yield pa.record_batch([part.column("row"), pa.array(np.diff(ends)), pa.array(np.add.reduceat(known, ends[:-1], dtype=np.int64)),
                                        pa.array(np.add.reduceat(base, ends[:-1])), pa.array(score), pa.array(np.diff(rows)),
-                                       pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(tokens[~known]))],
-                                      names=["row", "n_tokens", "n_known", "base_score", "score", "n_bytes", "rare"])
+                                       pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(tokens[~known])), others],
+                                      names=["row", "n_tokens", "n_known", "base_score", "score", "n_bytes", "rare", "strings"])
 
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
     others = [f"`{c}`" for c in df.columns if c != text and c.lower() not in added]
     given = df.select(F.struct(*[F.col(c) for c in others]).alias("row"), text_of(text).alias("text"))
     row_type = given.schema["row"].dataType.simpleString()
     scored = cut(given.mapInArrow(run, f"row {row_type}, n_tokens LONG, n_known LONG, base_score DOUBLE, score DOUBLE, "
-                                       "n_bytes LONG, rare ARRAY<LONG>").withColumn("id", F.monotonically_increasing_id()))
+                                       "n_bytes LONG, rare ARRAY<LONG>, strings ARRAY<LONG>").withColumn("id", F.monotonically_increasing_id()))
     # Words beyond the frequent ones: their counts are joined, and those without one were never met.
     scale = frequent.total + 0.5 * (frequent.distinct + 1)
     rare = (scored.select("id", F.explode("rare").alias("item")).join(words.filter(F.col("n") < least), "item", "left")
             .groupBy("id").agg(F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / scale)).alias("rare_score"),
                                F.count("n").alias("rare_known")))
-    return scored.drop("rare").join(rare, "id", "left").select(
+    # Byte strings beyond the frequent ones are scored once each, whether they were met or not.
+    listed = scored.select("id", F.explode("strings").alias("item"))
+    wanted = listed.select("item", F.lit(0).cast("long").alias("n"), F.lit(True).alias("wanted")).distinct()
+    left = (listed.join(score_strings(strings.withColumn("wanted", F.lit(False)).unionByName(wanted), above), "item")
+            .groupBy("id").agg(F.sum("score").alias("other_score")))
+    score = F.col("score") + F.coalesce("other_score", F.lit(0.0))
+    return scored.drop("rare", "strings").join(rare, "id", "left").join(left, "id", "left").select(
         "row.*", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(frequent.total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score",
-        (-F.col("score") / F.col("n_bytes") * math.log2(10)).alias("bits_per_byte"))
+        (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), score.alias("score"),
+        (-score / F.col("n_bytes") * math.log2(10)).alias("bits_per_byte"))
 
 
 def run_document_scores(spark: SparkSession, folder: str) -> DataFrame:
