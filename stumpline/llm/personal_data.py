@@ -15,7 +15,8 @@ from __future__ import annotations
 import random
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -43,7 +44,7 @@ _NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_REGION = re.compile(r"@|[0-9](?:[ ().+-]{0,3}[0-9]){6}")
+_REGION = re.compile(r"@|[0-9](?:[ ().+-]{0,3}[0-9]){6,}+")
 _PART = re.compile(r"[0-9]+|[^\W\d_]+|\s+|.", re.S)
 
 
@@ -98,19 +99,24 @@ class Region:
 
 
 def regions(text: str) -> Iterator[Region]:
-    """The parts of the text near at-signs and runs of seven or more digits."""
-    end = 0
+    """The parts of the text near at-signs and runs of seven or more digits.
+
+    Surroundings that overlap make one region, so that none ends inside the next candidate.
+    """
+    places: list[tuple[int, int]] = []
     for m in _REGION.finditer(text):
-        if m.start() < end:
-            continue
-        start = max(end, text.rfind(" ", 0, max(0, m.start() - 12)) + 1, m.start() - 60)
-        stop = text.find(" ", m.end() + 12)
-        stop = min(len(text) if stop < 0 else stop, m.end() + 60)
+        start = max(text.rfind(" ", max(0, m.start() - 61), max(0, m.start() - 12)) + 1, m.start() - 60)
+        stop = text.find(" ", m.end() + 12, m.end() + 60)
+        stop = min(len(text), m.end() + 60) if stop < 0 else stop
         while stop < len(text) and text[stop - 1].isalnum() and text[stop].isalnum() and stop < m.end() + 200:
             stop += 1
+        if places and start < places[-1][1]:
+            start, stop = min(start, places[-1][0]), max(stop, places[-1][1])
+            places.pop()
+        places.append((start, stop))
+    for start, stop in places:
         parts = list(_PART.finditer(text, start, stop))
         yield Region([p[0] for p in parts], [p.start() for p in parts] + [stop])
-        end = stop
 
 
 def _shape(part: str) -> str:
@@ -126,15 +132,14 @@ def _hashed(name: str) -> int:
     return zlib.crc32(name.encode("utf-8", "replace")) % FEATURES
 
 
-def segments(parts: list[str], taken: set[int] = frozenset()) -> dict[tuple[int, int], np.ndarray]:
-    """The features of every segment that may be an entity, by its first part and the one after it.
+def segments(parts: list[str], taken: set[int] = frozenset()) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+    """Every segment that may be an entity, as its first part and the one after it, and its features.
 
     Parts in ``taken`` belong to known entities.
     """
     shapes = [_shape(p) for p in parts]
     sizes = np.cumsum([0, *(len(p) if p[0].isdigit() else 0 for p in parts)]).tolist()
     ats = np.cumsum([0, *(p == "@" for p in parts)]).tolist()
-    found = {}
     for i, first in enumerate(shapes):
         if first == " ":
             continue
@@ -158,22 +163,30 @@ def segments(parts: list[str], taken: set[int] = frozenset()) -> dict[tuple[int,
                 names.append(f"check {passes_luhn(''.join(groups))}")
             elif len(groups) == 4:
                 names.append(f"bytes {all(len(g) <= 3 and int(g) <= 255 for g in groups if g.isascii())}")
-            found[i, j] = np.array([_hashed(n) for n in names])
-    return found
+            yield (i, j), np.array([_hashed(n) for n in names])
 
 
-def best_segments(n: int, scores: dict[tuple[int, int], np.ndarray]) -> list[tuple[int, int, int]]:
-    """The segments of highest total score over ``n`` parts, where a part alone scores 0."""
-    best, back = [0.0] * (n + 1), [None] * (n + 1)
-    by_end: dict[int, list[tuple[int, int, float]]] = {}
-    for (i, j), own in scores.items():
+def best_segments(n: int, scores: Iterable[tuple[tuple[int, int], np.ndarray]]) -> list[tuple[int, int, int]]:
+    """The segments of highest total score over ``n`` parts, where a part alone scores 0.
+
+    ``scores`` come in the order of their first parts and are not kept, as regions can be long.
+    """
+    best, back = [0.0] + [-np.inf] * n, [None] * (n + 1)
+    done = 0
+
+    def pass_on(to: int) -> None:
+        for k in range(done, to):
+            if best[k] >= best[k + 1]:
+                best[k + 1], back[k + 1] = best[k], None
+
+    for (i, j), own in scores:
+        # The part after i is settled before longer segments from i are, so equal scores leave parts alone.
+        pass_on(min(i + 1, n))
+        done = i + 1
         kind = int(own.argmax())
-        by_end.setdefault(j, []).append((i, kind, float(own[kind])))
-    for j in range(1, n + 1):
-        best[j] = best[j - 1]
-        for i, kind, score in by_end.get(j, ()):
-            if best[i] + score > best[j]:
-                best[j], back[j] = best[i] + score, (i, j, kind)
+        if best[i] + own[kind] > best[j]:
+            best[j], back[j] = best[i] + float(own[kind]), (i, j, kind)
+    pass_on(n)
     found, j = [], n
     while j:
         if back[j]:
@@ -232,7 +245,7 @@ def fit(texts: list[str], epochs: int = 4, rate: float = 0.3) -> np.ndarray:
             own, spans = version()
             wanted = {(a, b): kind for a, kind, b in spans}
             for region in regions(own):
-                found = segments(region.parts)
+                found = dict(segments(region.parts))
                 truth = {(i, j): wanted[key] for i, j in found if (key := (region.starts[i], region.starts[j])) in wanted}
                 examples.append((len(region.parts), found, truth))
     weights, squares = np.zeros((FEATURES, len(KINDS))), np.full((FEATURES, len(KINDS)), 0.1)
@@ -257,8 +270,8 @@ def find_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
     added = []
     for region in regions(text):
         near = [(a, b) for a, _, b in base if a < region.starts[-1] and b > region.starts[0]]
-        taken = {i for i in range(len(region.parts)) if any(region.starts[i] < b and region.starts[i + 1] > a for a, b in near)}
-        scores = {k: weights[f].sum(0) - MARGIN for k, f in segments(region.parts, taken).items()}
+        taken = {i for a, b in near for i in range(max(0, bisect_right(region.starts, a) - 1), bisect_left(region.starts, b))}
+        scores = ((k, weights[f].sum(0) - MARGIN) for k, f in segments(region.parts, taken))
         added += [(region.starts[i], kind, region.starts[j]) for i, j, kind in best_segments(len(region.parts), scores)]
     return base, sorted(base + added)
 

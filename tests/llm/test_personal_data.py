@@ -9,7 +9,7 @@ import re
 import pytest
 
 from stumpline.llm.personal_data import (KINDS, best_segments, expected_segments, find_personal_data, find_spans, fit,
-                                         pattern_spans, run_document_personal_data)
+                                         pattern_spans, regions, run_document_personal_data)
 
 
 def luhn(digits):
@@ -58,7 +58,7 @@ def test_dynamic_programs_match_all_segmentations():
     rng = np.random.default_rng(0)
     scores = {(i, j): rng.normal(0, 2, 2) for i in range(6) for j in range(i + 1, min(6, i + 3) + 1) if rng.random() < 0.7}
     every = list(segmentations(6, scores))
-    assert best_segments(6, scores) == max(every)[1]
+    assert best_segments(6, scores.items()) == max(every)[1]
     total = sum(np.exp(s) for s, _ in every)
     chance = expected_segments(6, scores)
     for (i, j), own in chance.items():
@@ -84,6 +84,28 @@ def test_other_forms_are_found_and_plain_numbers_are_not(weights):
     assert find_spans(text, weights) == (plain_spans(text), plain_spans(text))
 
 
+@pytest.mark.parametrize("text, items", [
+    ("ann@site.org (212) 555-0134 today", ["ann@site.org", "212) 555-0134"]),
+    ("(212) 555-0134 or (212) 555-0135 today", ["212) 555-0134", "212) 555-0135"]),
+    ("21 25 55 01 34 or 21 25 55 01 35 today", ["21 25 55 01 34", "21 25 55 01 35"]),
+    ("call 212 555 0134 or ann.example @ site.org", ["212 555 0134", "ann.example @ site.org"])])
+def test_neighbours_are_whole_in_a_region(text, items):
+    found = list(regions(text))
+    for item in items:
+        start = text.index(item)
+        assert any(r.starts[0] <= start and start + len(item) <= r.starts[-1] for r in found), item
+
+
+def test_items_in_a_row_are_all_found(weights):
+    number = "1 (212) 555-013"
+    for first in ("ann@site.org", number + "4 or"):
+        text = f"call {first} {number}5 now"
+        start = text.index(number + "5")
+        assert (start, 3, start + 16) in find_spans(text, weights)[1]
+    text = " or ".join(f"{number}{i % 10}" for i in range(300))
+    assert find_spans(text, weights)[1] == [(20 * i, 3, 20 * i + 16) for i in range(300)]
+
+
 def test_odd_rows(spark, weights):
     df = spark.createDataFrame([(1, None, "a"), (1, "", "b"), (2, "é a@b.cc", "c"), (3, "1" * 50000 + "@" * 500, "d")],
                                "doc_id long, text string, spans string")
