@@ -16,8 +16,14 @@ from stumpline.session import run_folder
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; those without text or letters go."""
-    found = language_id.identify(docs, language_id.train(docs))
+    """Documents whose language can be told; those without text or letters go.
+
+    Where no document names its language there is nothing to learn from, and all with letters stay.
+    """
+    model = language_id.train(docs)
+    if model.languages == [language_id.UNKNOWN]:
+        return docs.filter(language_id.has_letter())
+    found = language_id.identify(docs, model)
     return found.filter(found.lang_pred != language_id.UNKNOWN).select(*docs.columns)
 
 

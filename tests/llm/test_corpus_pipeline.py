@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -36,6 +37,13 @@ def test_each_stage_drops_what_it_should_and_keeps_the_rest(spark, planted, scra
         assert {r.doc_id for r in docs.collect()} == ids, name
 
 
+def test_documents_with_letters_stay_where_no_language_is_named(spark, planted):
+    docs = spark.read.parquet(f"{planted}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    found = corpus_pipeline.keep_identified(spark, docs, planted)
+    assert found.columns == docs.columns
+    assert {r.doc_id for r in found.collect()} == {*range(60), 100, 101, 102}
+
+
 def test_run_packs_the_kept_documents(spark, planted):
     rows = corpus_pipeline.run(spark, planted).collect()
     assert {r.doc_id for r in rows} == {*range(60), 100} - {3}
