@@ -1,15 +1,17 @@
 """Groups words with their likely misspellings: rare words that are one edit away from a frequent one.
 
 One edit touches at most one of two bigrams that share no letter. So two words that are one edit
-apart share a bigram of any such pair, and everything before or after it, as the edit lies on one
-side. That gives an index without comparing all words:
+apart share a bigram of any such pair, which gives an index without comparing all words:
 
 1. A word's bigrams are ordered from the rarest in the vocabulary on. Its first three are its gram
    prefix, with all that are as early in the order.
 2. Among these, dynamic programming chooses the two disjoint ones of the lowest total frequency as
    pivots. Of two near words, one has a pivot in the other's prefix.
-3. Pivots are joined with prefixes on the bigram and the text on one side of it, which also fixes
-   its position. The edit distance settles the candidates.
+3. An edit behind the first pivot leaves all text up to it alone, and any other edit all text from
+   the second one on. So first pivots are joined with prefixes on the text before them, and second
+   ones on the text behind them, which also fixes their positions.
+4. Those keys have the two letters at the other end too, as short keys are common. For edits in
+   these letters, the rest of the word is a key. The edit distance settles the candidates.
 """
 
 from __future__ import annotations
@@ -68,21 +70,23 @@ def near_words(words: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for word, n in zip(batch.column("word").to_pylist(), batch.column("n").to_pylist()):
-                prefix, chosen = pivots([word[i:i + 2] for i in range(len(word) - 1)], order.value)
-                for at in prefix:
-                    rows.append((word, n, f"{word[:at + 2]}>", at in chosen))
-                    rows.append((word, n, f"<{word[at:]}", at in chosen))
+                prefix, (first, second) = pivots([word[i:i + 2] for i in range(len(word) - 1)], order.value)
+                probes = [f"{word[:first + 2]}>{word[-2:]}", f"{word[:2]}<{word[second:]}", f"{word[:-2]}>", f"<{word[2:]}"]
+                index = [x for at in prefix for x in (f"{word[:at + 2]}>{word[-2:]}", f"{word[:2]}<{word[at:]}")]
+                # For edits at an end, of words that are as long as the other or one letter longer.
+                index += [f"{word[:-2]}>", f"{word[:-3]}>", f"<{word[2:]}", f"<{word[3:]}"]
+                rows += [(word, n, x, True) for x in probes] + [(word, n, x, False) for x in index]
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(
-                zip(*rows), (pa.string(), pa.int64(), pa.string(), pa.bool_()))], ["word", "n", "side", "pivot"])
-
-    sides = words.select("word", "n").mapInArrow(run, "word STRING, n LONG, side STRING, pivot BOOLEAN")
-    sides = cut(sides)
-    others = sides.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "side")
-    found = (sides.filter("pivot").join(others, "side")
-             .filter("word != near AND abs(length(word) - length(near)) <= 1 AND levenshtein(word, near, 1) = 1")
-             .select("word", "n", "near", "near_n"))
-    return found.unionByName(found.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"),
-                                          F.col("n").alias("near_n"))).distinct()
+                zip(*rows), (pa.string(), pa.int64(), pa.string(), pa.bool_()))], ["word", "n", "side", "probe"])
+
+    sides = cut(words.select("word", "n").mapInArrow(run, "word STRING, n LONG, side STRING, probe BOOLEAN")
+                .withColumn("side", F.xxhash64("side")))
+    others = sides.filter("not probe").select(F.struct("word", "n").alias("b"), "side")
+    found = (sides.filter("probe").select(F.struct("word", "n").alias("a"), "side").join(others, "side")
+             .filter("a.word != b.word AND abs(length(a.word) - length(b.word)) <= 1 AND levenshtein(a.word, b.word, 1) = 1")
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return (found.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair"))
+            .select("pair.a.word", "pair.a.n", F.col("pair.b.word").alias("near"), F.col("pair.b.n").alias("near_n")))
 
 
 def group_variants(words: DataFrame, times: int = 5) -> DataFrame:
