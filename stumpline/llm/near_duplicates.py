@@ -35,6 +35,8 @@ GROUPS = 32
 BAND_ROWS = 4
 #: Points in a leaf of the tree, and in a block of a large bucket.
 LEAF, BLOCK = 16, 1024
+#: Pairs of leaves compared at once.
+SLICE = 200
 
 
 def band_count(percent: int, miss: float = 1e-9) -> int:
@@ -112,8 +114,11 @@ class CountTree:
         sizes_fit = (a[2] * 100 >= b[1] * self.percent) & (b[2] * 100 >= a[1] * self.percent)
         return sizes_fit & (shared * (100 + self.percent) >= self.percent * (a[1] + b[1]))
 
-    def pairs(self, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of points with unequal labels that pass the bound."""
+    def pairs(self, label: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All pairs of points with unequal labels that pass the bound, in slices.
+
+        Labels are read anew for each slice, so that pairs united meanwhile don't come again.
+        """
         left = right = np.zeros(1, np.int64)
         for level, box in enumerate(self.boxes):
             if level:
@@ -122,20 +127,17 @@ class CountTree:
                 left, right = left[left <= right], right[left <= right]
             fits = self._may_link(tuple(x[left] for x in box), tuple(x[right] for x in box))
             left, right = left[fits], right[fits]
-        label = label[self.order]
-        found = [np.zeros((2, 0), np.int64)]
         width = int(np.diff(self.bounds).max(initial=0))
         a, b = (x.ravel() for x in np.meshgrid(np.arange(width), np.arange(width), indexing="ij"))
-        for i in range(0, len(left), 500):
-            one, two = self.bounds[left[i:i + 500], None] + a, self.bounds[right[i:i + 500], None] + b
-            real = (one < self.bounds[left[i:i + 500] + 1, None]) & (two < self.bounds[right[i:i + 500] + 1, None]) & (one < two)
+        for i in range(0, len(left), SLICE):
+            one, two = self.bounds[left[i:i + SLICE], None] + a, self.bounds[right[i:i + SLICE], None] + b
+            real = (one < self.bounds[left[i:i + SLICE] + 1, None]) & (two < self.bounds[right[i:i + SLICE] + 1, None]) & (one < two)
             one, two = one[real], two[real]
-            apart = label[one] != label[two]
+            apart = label[self.order[one]] != label[self.order[two]]
             one, two = one[apart], two[apart]
             fits = self._may_link(*((self.counts[x], self.sizes[x], self.sizes[x]) for x in (one, two)))
-            found.append(np.stack((one[fits], two[fits])))
-        one, two = np.concatenate(found, axis=1)
-        return self.order[one], self.order[two]
+            if fits.any():
+                yield self.order[one[fits]], self.order[two[fits]]
 
 
 class _Unit:
@@ -150,34 +152,37 @@ class _Unit:
 
     def links(self) -> list[tuple[int, int]]:
         """Links that unite all components which similar members connect, and no more."""
-        root = self.root.copy()
-        one, two = CountTree(self.counts, self.size, self.percent).pairs(root)
-        # Two members meet in several bands and, if of one block, in several units: the first counts.
-        band = int(self.band[0])
-        fresh = ~(self.buckets[one, :band] == self.buckets[two, :band]).any(1)
-        if self.block.min() != self.block.max():
-            fresh &= self.block[one] != self.block[two]
-        one, two = one[fresh], two[fresh]
-        if not len(one):
-            return []
-        _, codes = np.unique(self.shingles.flatten().to_numpy(), return_inverse=True)
+        root, found = self.root.copy(), []
+        codes = marked = None
         bounds = np.concatenate(([0], np.cumsum(self.size)))
-        marked, found = np.zeros(codes.max() + 1, bool), []
-        order = np.argsort(one, kind="stable")
-        one, two = one[order], two[order]
-        starts = [*np.flatnonzero(np.diff(one, prepend=-1)).tolist(), len(one)]
-        for a, b in zip(starts[:-1], starts[1:]):
-            left, others = one[a], two[a:b]
-            others = others[root[others] != root[left]]
-            own = codes[bounds[left]:bounds[left + 1]]
-            marked[own] = True
-            for right in others.tolist():
-                if root[right] != root[left]:
-                    shared = int(np.count_nonzero(marked[codes[bounds[right]:bounds[right + 1]]]))
-                    if shared * 100 >= (self.size[left] + self.size[right] - shared) * self.percent:
-                        found.append((int(self.digest[left]), int(self.digest[right])))
-                        root[root == root[right]] = root[left]
-            marked[own] = False
+        for one, two in CountTree(self.counts, self.size, self.percent).pairs(root):
+            # Two members meet in several bands and, if of one block, in several units: the first counts.
+            fresh = np.full(len(one), True)
+            for band in self.buckets[:, :int(self.band[0])].T:
+                fresh &= band[one] != band[two]
+            if self.block.min() != self.block.max():
+                fresh &= self.block[one] != self.block[two]
+            one, two = one[fresh], two[fresh]
+            if not len(one):
+                continue
+            if codes is None:
+                _, codes = np.unique(self.shingles.flatten().to_numpy(), return_inverse=True)
+                marked = np.zeros(codes.max() + 1, bool)
+            order = np.argsort(one, kind="stable")
+            one, two = one[order], two[order]
+            starts = [*np.flatnonzero(np.diff(one, prepend=-1)).tolist(), len(one)]
+            for a, b in zip(starts[:-1], starts[1:]):
+                left, others = one[a], two[a:b]
+                others = others[root[others] != root[left]]
+                own = codes[bounds[left]:bounds[left + 1]]
+                marked[own] = True
+                for right in others.tolist():
+                    if root[right] != root[left]:
+                        shared = int(np.count_nonzero(marked[codes[bounds[right]:bounds[right + 1]]]))
+                        if shared * 100 >= (self.size[left] + self.size[right] - shared) * self.percent:
+                            found.append((int(self.digest[left]), int(self.digest[right])))
+                            root[root == root[right]] = root[left]
+                marked[own] = False
         return found
 
 
@@ -232,7 +237,10 @@ def link_texts(df: DataFrame, n: int, percent: int, key: str = "doc_id", text: s
     links = cut(_verified(near, shingles, percent))
     roots = connect(links)
     labelled = places.join(roots.withColumnRenamed("node", "digest"), "digest", "left").withColumn("root", F.coalesce("root", "digest"))
-    mixed = (labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("bucket"))
+    # Near copies share many buckets with the same members, of which the one of the first band is enough.
+    mixed = (labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("band").alias("band"),
+                                            *[F.bit_xor(F.xxhash64("digest", F.lit(i))).alias(f"set_{i}") for i in (0, 1)])
+             .filter("low != high").groupBy("set_0", "set_1").agg(F.min_by("bucket", "band").alias("bucket")).select("bucket"))
     # A bucket of b blocks has a unit for each pair of them, and a member goes to b of these.
     block = F.pmod(F.xxhash64("digest"), F.col("blocks"))
     units = (labelled.join(mixed, "bucket").withColumn("blocks", F.ceil(F.col("members") / BLOCK)).withColumn("block", block)

@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stumpline.llm import near_duplicates
@@ -63,7 +65,7 @@ def test_tree_finds_all_pairs_under_the_bound():
     base = rng.integers(0, 9, (40, 8))
     counts = np.repeat(base, 8, 0) + rng.integers(0, 2, (320, 8))
     sizes, label = counts.sum(1), rng.integers(0, 50, 320)
-    one, two = CountTree(counts, sizes, 85).pairs(label)
+    one, two = np.concatenate(list(CountTree(counts, sizes, 85).pairs(label)), axis=1)
     got = {tuple(sorted(p)) for p in zip(one.tolist(), two.tolist())}
     shared = np.minimum(counts[:, None], counts[None]).sum(2)
     fits = shared * 185 >= 85 * (sizes[:, None] + sizes)
@@ -71,6 +73,25 @@ def test_tree_finds_all_pairs_under_the_bound():
     assert got == {(int(a), int(b)) for a, b in zip(*np.nonzero(np.triu(fits, 1)))} and len(got) == len(one) > 100
 
 
+def test_a_large_unit_needs_little_memory():
+    rng = np.random.default_rng(3)
+    n, size = 2048, 200
+    # Near copies in two families, each with its own root.
+    shingles = np.repeat(rng.integers(0, 2**62, (2, size)), n // 2, 0)
+    for row in shingles:
+        row[rng.integers(0, size, 5)] = rng.integers(0, 2**62, 5)
+    counts = np.stack([np.bincount(row % 32, minlength=32) for row in shingles])
+    arrays = {"digest": np.arange(n), "root": np.arange(n), "n_shingles": np.full(n, size), "block": np.arange(n) % 2,
+              "band": np.full(n, 39)}
+    lists = {"counts": counts, "buckets": rng.integers(0, 2**62, (n, 40)), "shingles": shingles}
+    rows = pa.record_batch([*map(pa.array, arrays.values()), *[pa.array(list(x)) for x in lists.values()]], names=[*arrays, *lists])
+    tracemalloc.start()
+    links = near_duplicates._Unit(rows, 80).links()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(links) == n - 2 and peak < 200e6
+
+
 def test_connected_nodes_get_the_smallest_one(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, 90), (90, 95), (7, 7), (300, 200), (200, 300)]
     got = {r.node: r.root for r in connect(spark.createDataFrame(edges, "a long, b long")).collect()}
