@@ -35,6 +35,7 @@ SCHEMA_DDL = {
     "crawl_pages": "fetch_id BIGINT, url STRING, kind STRING, round INT, grade STRING, "
                    "innings_no INT, html STRING, fetched_at TIMESTAMP",
     "ledger": "feed STRING, url STRING, status STRING, recorded_at TIMESTAMP",
+    "sheet_exports": "export_id BIGINT, season INT, tab STRING, exported_at TIMESTAMP, content STRING",
     "feature_registry": "feature STRING, feature_group STRING, description STRING, "
                         "rationale STRING, iteration INT",
 }

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["scores", "overs", "batting", "bowling", "deliveries", "named_balls", "batting_champions",
-          "bowling_champions", "ladder", "crawl_pages", "ledger", "feature_registry"]
+          "bowling_champions", "ladder", "crawl_pages", "ledger", "sheet_exports", "feature_registry"]
 
 
 def duck_rows(base_dir: str, sql: str):
