@@ -9,6 +9,7 @@ depths {unlimited, 5, 10, 15, 20} (MLlib caps depth at 30, which stands for unli
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Lo
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,13 +57,23 @@ class SearchResult:
 
 
 def _cv(estimator, grid, evaluator, data, fold_col, parallelism=4) -> SearchResult:
-    k = int(data.agg(F.max(fold_col)).first()[0]) + 1
-    cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator, foldCol=fold_col,
-                        numFolds=k, parallelism=parallelism, seed=SEED)
-    model = cv.fit(data)
-    metrics = list(model.avgMetrics)
+    """Fit every parameter map without each fold in turn, and the one with the best mean metric on all rows.
+
+    The fits run side by side. Each thread of the pool has job properties of its own, so one
+    fit never clears what Spark keeps there for another.
+    """
+    folds = range(int(data.agg(F.max(fold_col)).first()[0]) + 1)
+
+    def measure(task):
+        params, fold = task
+        model = estimator.copy(params).fit(data.where(F.col(fold_col) != fold))
+        return evaluator.evaluate(model.transform(data.where(F.col(fold_col) == fold)))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        found = np.array(list(pool.map(measure, [(p, f) for p in grid for f in folds])))
+    metrics = found.reshape(len(grid), len(folds)).mean(1).tolist()
     best = int(np.argmax(metrics))
-    return SearchResult(model.bestModel, grid[best], metrics, grid)
+    return SearchResult(estimator.copy(grid[best]).fit(data), grid[best], metrics, grid)
 
 
 def tuned_forest(train: DataFrame, features, label: str = "won", fold_col: str = "fold", weight: str | None = None,
@@ -193,11 +204,9 @@ def cv_auc(estimator, data: DataFrame, label: str, fold_col: str, k: int, parall
     """Per-fold AUC of ``estimator`` on assembled ``data`` and a refit on all rows.
 
     The ``k`` fold fits and the refit are independent, so they are submitted together
-    from driver threads (as ``CrossValidator(parallelism=...)`` does) and Spark runs
+    from driver threads and Spark runs
     their jobs side by side.  Returns (fold AUCs, refit model).
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     ev = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction", metricName="areaUnderROC")
 
     def fold(f):
