@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stumpline.llm.tables import cut, read_documents, text_of
+from stumpline.llm.tables import cut, read_documents, text_of, with_row
 from stumpline.llm.words import BY_SPACE, text_bytes, text_slices, words_of
 
 DEPTH = 5
@@ -360,9 +360,8 @@ def score_texts(df: DataFrame, training: DataFrame, text: str = "text") -> DataF
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
     others = [f"`{c}`" for c in df.columns if c != text and c.lower() not in added]
     given = df.select(F.struct(*[F.col(c) for c in others]).alias("row"), text_of(text).alias("text"))
-    row_type = given.schema["row"].dataType.simpleString()
-    scored = cut(given.mapInArrow(run, f"row {row_type}, n_tokens LONG, n_known LONG, base_score DOUBLE, score DOUBLE, "
-                                       "n_bytes LONG, rare ARRAY<LONG>, strings ARRAY<LONG>").withColumn("id", F.monotonically_increasing_id()))
+    scored = cut(given.mapInArrow(run, with_row(
+        given, "n_tokens LONG, n_known LONG, base_score DOUBLE, score DOUBLE, n_bytes LONG, rare ARRAY<LONG>, strings ARRAY<LONG>")).withColumn("id", F.monotonically_increasing_id()))
     # Words beyond the frequent ones: their counts are joined, and those without one were never met.
     scale = frequent.total + 0.5 * (frequent.distinct + 1)
     rare = (scored.select("id", F.explode("rare").alias("item")).join(words.filter(F.col("n") < least), "item", "left")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stumpline.llm.tables import free_name, read_documents
+from stumpline.llm.tables import free_name, numbered, own_columns, read_documents
 from stumpline.llm.words import BY_PUNCTUATION, Words, text_slices, words_of
 
 #: Text bytes of the items in one automaton (about 60 bytes of memory for each word). A larger
@@ -204,6 +204,8 @@ def find_contamination(df: DataFrame, items: DataFrame, window: int = 10, text:
     New columns replace input columns of the same names. Spans of one text don't overlap.
     """
     df = df.drop(*ADDED)
+    own_names = df.columns
+    df, text = numbered(df, text)
     spark = df.sparkSession
     for k, (names, automaton) in enumerate(_automata(items, item, item_text, window)):
         shared = spark.sparkContext.broadcast((names, automaton))
@@ -230,7 +232,7 @@ def find_contamination(df: DataFrame, items: DataFrame, window: int = 10, text:
                                                      [*part.schema.names, *ADDED])
 
         df = given.mapInArrow(scan, schema)
-    return df
+    return df.toDF(*own_names, *ADDED)
 
 
 def _united(a: list[dict[str, int]], b: list[dict[str, int]]) -> list[dict[str, int]]:
@@ -264,7 +266,7 @@ def remove_contamination(df: DataFrame, items: DataFrame, window: int = 10, max_
                          lambda p: F.decode(F.substring(raw, p["a"].cast("int") + 1, (p["b"] - p["a"]).cast("int")), "UTF-8"))
     clean = F.when(F.size("hit_spans") == 0, F.col(text)).otherwise(F.array_join(pieces, ""))
     return (found.withColumn(text, clean).drop(*ADDED)
-            .withColumnsRenamed({free: own for own, free in other.items()}).select(*[f"`{c}`" for c in df.columns]))
+            .withColumnsRenamed({free: own for own, free in other.items()}).select(*own_columns(df)))
 
 
 def run_document_contamination(spark: SparkSession, folder: str) -> DataFrame:

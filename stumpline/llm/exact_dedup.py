@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stumpline.llm.tables import cut, flag_members, free_name, join_group_best, read_documents, text_of
+from stumpline.llm.tables import cut, flag_members, free_name, join_group_best, own_columns, read_documents, text_of
 
 #: Characters of the start of a text that the second level hashes.
 PREFIX_CHARS = 256
@@ -58,10 +58,10 @@ def drop_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     """
     flag, digest = free_name(df, "candidate"), free_name(df, "digest")
     marked = mark_candidates(df, text, flag)
-    row = F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row")
+    row = F.struct(*own_columns(df)).alias("row")
     best = (marked.filter(F.col(flag)).groupBy(F.sha2(text_of(text), 256).alias(digest))
             .agg(F.max_by(row, F.struct(F.col(key))).alias("row")).select("row.*"))
-    return marked.filter(~F.col(flag)).select(*df.columns).unionByName(best)
+    return marked.filter(~F.col(flag)).select(*own_columns(df)).unionByName(best)
 
 
 def run_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

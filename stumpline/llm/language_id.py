@@ -5,6 +5,10 @@ each bit. A text gets the language whose codeword loses least against the predic
 weighted by how sure its classifier is, so a few wrong bits do no harm. A text on which two
 codewords lose almost the same is flagged as ambiguous.
 
+Bits are predicted for any text, also for random letters. So each language keeps the shares of its
+trigrams, and a text is flagged as foreign if none of the languages makes its trigrams likelier, on
+the whole, than equal shares of all would.
+
 Features come from whole texts and count letters only. Null texts and those without a letter
 are ``und``, with a score of 0.
 """
@@ -20,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stumpline.llm.tables import free_name, read_documents, text_of
+from stumpline.llm.tables import numbered, read_documents, text_of
 from stumpline.llm.words import text_bytes, text_slices
 
 FEATURES = 2048
@@ -28,6 +32,8 @@ FEATURES = 2048
 SAMPLE_ROWS = 4000
 #: Ambiguous: the best language has less than this probability.
 SURE = 0.6
+#: Foreign: chance explains the text this many times better than the languages.
+FAR = 20
 UNKNOWN = "und"
 
 # Letters by themselves, A-Z as a-z, and one code for everything else in ASCII.
@@ -48,6 +54,13 @@ def trigram_shares(column: pa.Array) -> np.ndarray:
     return np.sqrt(out / np.maximum(out.sum(1, keepdims=True), 1))
 
 
+def _slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+    """Parts of the batch with few enough rows and bytes for a dense row of features each."""
+    for part in text_slices(batch, text):
+        for at in range(0, part.num_rows, 1000):
+            yield part.slice(at, 1000)
+
+
 def codewords(n: int) -> np.ndarray:
     """One row of -1 and 1 for each of ``n`` languages.
 
@@ -68,6 +81,12 @@ class LanguageModel:
     codes: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
+    #: Of each language, the logarithms of its trigrams' shares against equal ones.
+    typical: np.ndarray
+
+    def foreign(self, features: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether chance makes the trigrams of each text, of ``sizes`` bytes, far likelier than any language."""
+        return (features**2 @ self.typical).max(1) * sizes < -math.log(FAR)
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """A probability for each text and language."""
@@ -90,7 +109,12 @@ def fit(features: np.ndarray, labels: list[str], ridge: float = 1e-3) -> Languag
     shared = features.T @ (target - middle).astype(np.float32) / len(features)
     spread[np.diag_indices(FEATURES)] += ridge * max(np.trace(spread), 1e-9)
     weights = np.linalg.solve(spread, shared)
-    return LanguageModel(languages, codes, weights.astype(np.float32), (middle - mean @ weights).astype(np.float32))
+    own = np.array(labels)
+    shares = np.stack([(features[own == x] ** 2).mean(0) for x in languages], 1)
+    # One in a hundred trigrams may be any, so that unseen ones don't decide alone.
+    typical = np.log(FEATURES * (0.99 * shares + 0.01 / FEATURES))
+    return LanguageModel(languages, codes, weights.astype(np.float32), (middle - mean @ weights).astype(np.float32),
+                         typical.astype(np.float32))
 
 
 def train(df: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
@@ -102,14 +126,15 @@ def train(df: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "l
         F.col(lang).alias("lang"), F.col(text).alias("text"), F.pmod(F.xxhash64(key), F.lit(10**6)).alias("draw"))
     counts = {r[0]: r[1] for r in known.groupBy("lang").count().collect()}
     if not counts:
-        return LanguageModel([UNKNOWN], np.ones((1, 1)), np.zeros((FEATURES, 1), np.float32), np.zeros(1, np.float32))
+        return LanguageModel([UNKNOWN], np.ones((1, 1)), np.zeros((FEATURES, 1), np.float32), np.zeros(1, np.float32),
+                             np.ones((FEATURES, 1), np.float32))
     each = SAMPLE_ROWS / len(counts)
     limits = [(name, int(10**6 * min(1.0, each / n))) for name, n in counts.items()]
     limit = F.broadcast(df.sparkSession.createDataFrame(limits, "lang string, upto long"))
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in _slices(batch, "text"):
                 rows = [x.tobytes() for x in trigram_shares(part.column("text"))]
                 yield pa.record_batch([part.column("lang"), pa.array(rows, pa.binary())], names=["lang", "shares"])
 
@@ -124,31 +149,35 @@ def has_letter(text: str = "text") -> Column:
 
 
 def identify(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``df`` with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` added, in place of such columns.
+    """``df`` with ``lang_pred``, ``score`` (0 to 1), ``ambiguous`` and ``foreign`` added, in place of such columns.
 
-    An empty table gives no rows.
+    Only texts with letters are ambiguous or foreign. An empty table gives no rows.
     """
     shared = df.sparkSession.sparkContext.broadcast(model)
-    added = ("lang_pred", "score", "ambiguous")
+    added = ("lang_pred", "score", "ambiguous", "foreign")
     df = df.drop(*added)
-    letter = free_name(df, "has_letter")
-    schema = df.schema.add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")
+    names = [*df.columns, *added]
+    df, text = numbered(df, text)
+    letter = "has_letter"
+    schema = df.schema.add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean").add("foreign", "boolean")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        names = np.array([*model.languages, UNKNOWN])
+        languages = np.array([*model.languages, UNKNOWN])
         for batch in batches:
-            for part in text_slices(batch, text):
-                chance = model.probabilities(trigram_shares(part.column(text)))
+            for part in _slices(batch, text):
+                features = trigram_shares(part.column(text))
+                chance = model.probabilities(features)
                 known = part.column(letter).to_numpy(zero_copy_only=False)
                 best, score = chance.argmax(1), chance.max(1).astype(np.float64)
                 rest = part.drop_columns([letter])
                 yield pa.RecordBatch.from_arrays(
-                    [*rest.columns, pa.array(names[np.where(known, best, -1)].astype(object), pa.string()),
-                     pa.array(np.where(known, score, 0.0)), pa.array(known & (score < SURE))],
+                    [*rest.columns, pa.array(languages[np.where(known, best, -1)].astype(object), pa.string()),
+                     pa.array(np.where(known, score, 0.0)), pa.array(known & (score < SURE)),
+                     pa.array(known & model.foreign(features, np.diff(text_bytes(part.column(text))[1])))],
                     [*rest.schema.names, *added])
 
-    return df.withColumn(letter, has_letter(text)).mapInArrow(run, schema)
+    return df.withColumn(letter, has_letter(text)).mapInArrow(run, schema).toDF(*names)
 
 
 def run_document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,4 +186,4 @@ def run_document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = train(docs.filter(~held_out))
     found = identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
-    return found.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+    return found.select("doc_id", "held_out", "lang_pred", "score", "ambiguous", "foreign")

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stumpline.llm.tables import read_documents, text_of
+from stumpline.llm.tables import read_documents, text_of, with_row
 from stumpline.llm.words import text_slices
 
 KINDS = ("email", "ip", "card", "phone")
@@ -35,6 +35,8 @@ LONGEST = 20
 FEATURES = 2**12
 #: Texts with candidates that the field learns from.
 SAMPLE_TEXTS = 1500
+#: Extracts of a sampled text that the field learns from.
+EXTRACTS = 4
 #: A segment must beat its parts standing alone by this much.
 MARGIN = 2.0
 
@@ -280,9 +282,9 @@ def train(df: DataFrame, key: str = "doc_id", text: str = "text") -> np.ndarray:
     """Fit on texts with an at-sign or seven digits in a row; ``SAMPLE_TEXTS`` bounds how many."""
     likely = df.filter(F.col(text).rlike(r"@|[0-9]{7}|\+[0-9]"))
     share = min(1.0, SAMPLE_TEXTS / max(1, likely.count()))
-    # Short extracts around the candidates keep the sample small for long texts.
+    # Short extracts around candidates from anywhere in the text keep the sample small for long texts.
     near = F.regexp_extract_all(text, F.lit(r"(?s)(.{0,60}(?:@|[0-9]{7}|\+[0-9]).{0,80})"), F.lit(1))
-    drawn = likely.filter(F.pmod(F.xxhash64(key), F.lit(10**6)) < int(share * 10**6)).select(F.slice(near, 1, 4).alias("near"))
+    drawn = likely.filter(F.pmod(F.xxhash64(key), F.lit(10**6)) < int(share * 10**6)).select(F.slice(F.shuffle(near, 5), 1, EXTRACTS).alias("near"))
     return fit([x for r in drawn.collect() for x in r.near])
 
 
@@ -303,10 +305,10 @@ def find_personal_data(df: DataFrame, weights: np.ndarray, text: str = "text") -
                          for k in (0, 1)]
                 yield pa.record_batch([part.column("row"), *lists], names=["row", "base_spans", "spans"])
 
-    others = [F.col(f"`{c}`") for c in df.columns if c not in (text, "base_spans", "spans")]
+    others = [F.col(f"`{c}`") for c in df.columns if c != text and c.lower() not in ("base_spans", "spans")]
     given = df.select(F.struct(*others).alias("row"), text_of(text).alias("text"))
     spans = "ARRAY<STRUCT<start: LONG, kind: LONG, end: LONG>>"
-    found = given.mapInArrow(run, f"row {given.schema['row'].dataType.simpleString()}, base_spans {spans}, spans {spans}")
+    found = given.mapInArrow(run, with_row(given, f"base_spans {spans}, spans {spans}"))
     named = lambda c: F.transform(c, lambda s: F.struct(
         F.element_at(F.array(*map(F.lit, KINDS)), (s["kind"] + 1).cast("int")).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     return found.select("row.*", named("base_spans").alias("base_spans"), named("spans").alias("spans"))

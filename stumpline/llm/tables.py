@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stumpline.session import checkpoint_dir
 
@@ -21,6 +22,22 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def own_columns(df: DataFrame) -> list[Column]:
+    """All columns of ``df``, whatever characters their names have."""
+    return [F.col("`" + c.replace("`", "``") + "`") for c in df.columns]
+
+
+def numbered(df: DataFrame, column: str) -> tuple[DataFrame, str]:
+    """``df`` with its columns named by number, as Arrow functions don't take all names, and that of ``column``."""
+    names = [f"column_{i}" for i in range(len(df.columns))]
+    return df.toDF(*names), names[df.columns.index(column)]
+
+
+def with_row(df: DataFrame, added: str) -> T.StructType:
+    """A schema of the column ``row`` of ``df`` and the ``added`` ones, whatever names the row has."""
+    return T.StructType([df.schema["row"], *T.DataType.fromDDL(added).fields])
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores appended until no column of ``df`` has it (in any case)."""
     taken = {c.lower() for c in df.columns}

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stumpline.llm.tables import read_documents, text_of
+from stumpline.llm.tables import read_documents, text_of, with_row
 from stumpline.llm.words import BY_PUNCTUATION, mix, text_bytes, text_slices, words_of
 
 WINDOW, STRIDE = 48, 24
@@ -303,7 +303,7 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text") -> D
     Null and wordless texts score 0. An empty table gives no rows.
     """
     shared = df.sparkSession.sparkContext.broadcast(model)
-    others = [F.col(f"`{c}`") for c in df.columns if c not in (text, "score", "predicted")]
+    others = [F.col(f"`{c}`") for c in df.columns if c != text and c.lower() not in ("score", "predicted")]
     given = df.select(F.struct(*others).alias("row"), text_of(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -312,7 +312,7 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text") -> D
                 yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(shared.value.scores(part.column("text")))],
                                                  ["row", "score"])
 
-    found = given.mapInArrow(run, f"row {given.schema['row'].dataType.simpleString()}, score DOUBLE")
+    found = given.mapInArrow(run, with_row(given, "score DOUBLE"))
     return found.select("row.*", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -37,6 +37,20 @@ def test_a_text_between_two_languages_is_ambiguous(spark, model):
     assert row.ambiguous and row.lang_pred in ("en", "de")
 
 
+def test_texts_in_no_language_are_foreign(spark, sf_mid):
+    docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
+    model = train(docs)
+    rng = np.random.default_rng(2)
+    # Made-up texts of random letters.
+    noise = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz   "), n)) for n in (60, 300, 3000) for _ in range(20)]
+    given = spark.createDataFrame([(t, 1) for t in [*noise, None, "", "12"]], "text string, `a b.c` int")
+    found = identify(given, model)
+    assert found.columns[:2] == ["text", "a b.c"]
+    assert [r.foreign for r in found.collect()] == [True] * len(noise) + [False] * 3
+    kept = identify(docs, model).filter("lang is not null").agg(F.avg((~F.col("foreign")).cast("int"))).first()[0]
+    assert kept > 0.995
+
+
 def test_held_out_documents(spark, sf_mid):
     found = run_document_languages(spark, sf_mid).filter("held_out")
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet").select("doc_id", "lang")
