@@ -11,20 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.llm import decontamination, exact_dedup, language_id, near_duplicates, packing
 from stumpline.llm.encoding import tokenizer_path
-from stumpline.llm.tables import read_documents
+from stumpline.llm.tables import own_columns, read_documents
 from stumpline.session import run_folder
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; those without text or letters go.
+    """Documents in one of the languages that the labelled ones name.
 
+    Those without letters go, and those whose letters no language explains, such as random ones.
     Where no document names its language there is nothing to learn from, and all with letters stay.
     """
     model = language_id.train(docs)
     if model.languages == [language_id.UNKNOWN]:
         return docs.filter(language_id.has_letter())
     found = language_id.identify(docs, model)
-    return found.filter(found.lang_pred != language_id.UNKNOWN).select(*docs.columns)
+    return found.filter((found.lang_pred != language_id.UNKNOWN) & ~found.foreign).select(*own_columns(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
