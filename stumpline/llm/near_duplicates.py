@@ -45,7 +45,7 @@ def band_count(percent: int, miss: float = 1e-9) -> int:
 
 
 def _profiles(n: int, bands: int):
-    """A function from texts to their number of shingles, a digest of them, group counts and buckets."""
+    """A function from texts to their number of shingles, a digest of them and buckets."""
     keys = np.random.default_rng(11).integers(1, 2**63, (2, bands * BAND_ROWS), np.uint64) | np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,8 +54,6 @@ def _profiles(n: int, bands: int):
                 hashes, rows = _distinct(part.column("text"), n)
                 sizes = np.diff(rows)
                 full = np.flatnonzero(sizes)
-                owner = np.repeat(np.arange(len(sizes)), sizes)
-                counts = np.bincount(owner * GROUPS + (hashes % np.uint64(GROUPS)).astype(np.int64), minlength=len(sizes) * GROUPS)
                 digest, buckets = np.zeros(len(sizes), np.uint64), np.zeros((len(full), bands), np.uint64)
                 if len(full):
                     digest[full] = mix(np.add.reduceat(mix(hashes + np.uint64(1)), rows[:-1][full]))
@@ -64,10 +62,9 @@ def _profiles(n: int, bands: int):
                         buckets[:, k // BAND_ROWS] = mix(buckets[:, k // BAND_ROWS] + least + np.uint64(k))
                 yield pa.record_batch(
                     [part.column("key"), pa.array(sizes), pa.array(digest.view(np.int64), mask=sizes == 0),
-                     pa.FixedSizeListArray.from_arrays(counts.astype(np.int32), GROUPS).cast(pa.list_(pa.int32())),
                      pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes > 0) * bands)).astype(np.int32),
                                               buckets.view(np.int64).ravel())],
-                    names=["key", "n_shingles", "digest", "counts", "buckets"])
+                    names=["key", "n_shingles", "digest", "buckets"])
 
     return run
 
@@ -145,10 +142,12 @@ class _Unit:
 
     def __init__(self, rows: pa.RecordBatch, percent: int):
         self.percent = percent
-        self.digest, self.root, self.size, self.block, self.band = (
-            rows.column(c).to_numpy() for c in ("digest", "root", "n_shingles", "block", "band"))
-        self.counts, self.buckets = (rows.column(c).flatten().to_numpy().reshape(len(rows), -1) for c in ("counts", "buckets"))
-        self.shingles = rows.column("shingles")
+        self.digest, self.root, self.block = (rows.column(c).to_numpy() for c in ("digest", "root", "block"))
+        self.shingles = rows.column("shingles").flatten().to_numpy()
+        self.size = rows.column("shingles").value_lengths().to_numpy().astype(np.int64)
+        group = self.shingles.view(np.uint64) % np.uint64(GROUPS)
+        owner = np.repeat(np.arange(len(rows)), self.size)
+        self.counts = np.bincount(owner * GROUPS + group.astype(np.int64), minlength=len(rows) * GROUPS).reshape(-1, GROUPS)
 
     def links(self) -> list[tuple[int, int]]:
         """Links that unite all components which similar members connect, and no more."""
@@ -156,17 +155,12 @@ class _Unit:
         codes = marked = None
         bounds = np.concatenate(([0], np.cumsum(self.size)))
         for one, two in CountTree(self.counts, self.size, self.percent).pairs(root):
-            # Two members meet in several bands and, if of one block, in several units: the first counts.
-            fresh = np.full(len(one), True)
-            for band in self.buckets[:, :int(self.band[0])].T:
-                fresh &= band[one] != band[two]
             if self.block.min() != self.block.max():
-                fresh &= self.block[one] != self.block[two]
-            one, two = one[fresh], two[fresh]
-            if not len(one):
-                continue
+                # Members of one block meet in a unit of their own.
+                apart = self.block[one] != self.block[two]
+                one, two = one[apart], two[apart]
             if codes is None:
-                _, codes = np.unique(self.shingles.flatten().to_numpy(), return_inverse=True)
+                _, codes = np.unique(self.shingles, return_inverse=True)
                 marked = np.zeros(codes.max() + 1, bool)
             order = np.argsort(one, kind="stable")
             one, two = one[order], two[order]
@@ -222,14 +216,13 @@ def link_texts(df: DataFrame, n: int, percent: int, key: str = "doc_id", text: s
     with a null key keep it as their component unless others link to them.
     """
     texts = df.select(F.col(key).cast("long").alias("key"), text_of(text).alias("text"))
-    profile = "key LONG, n_shingles LONG, digest LONG, counts ARRAY<INT>, buckets ARRAY<LONG>"
+    profile = "key LONG, n_shingles LONG, digest LONG, buckets ARRAY<LONG>"
     rows = cut(texts.mapInArrow(_profiles(n, band_count(percent)), profile))
-    own = rows.filter("digest is not null").groupBy("digest").agg(
-        *[F.first(c).alias(c) for c in ("n_shingles", "counts", "buckets")])
-    places = own.select("digest", F.posexplode("buckets").alias("band", "bucket"))
+    places = rows.select("digest", F.posexplode("buckets").alias("band", "bucket"))
     # Most buckets have one member. Their rows go before anything else is shuffled.
-    shared = places.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).filter("members > 1").select("bucket")
-    places = flag_members(places, F.col("bucket"), shared, "shared").filter("shared").drop("shared")
+    shared = (places.groupBy("bucket").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
+              .filter("low != high").select("bucket"))
+    places = flag_members(places, F.col("bucket"), shared, "shared").filter("shared").drop("shared").distinct()
     places = cut(join_group_best(places, "bucket", "digest", "least", size="members", least_rows=2))
     shingles = _shingles_of_members(texts, n, places.select("digest"))
 
@@ -245,9 +238,9 @@ def link_texts(df: DataFrame, n: int, percent: int, key: str = "doc_id", text: s
     block = F.pmod(F.xxhash64("digest"), F.col("blocks"))
     units = (labelled.join(mixed, "bucket").withColumn("blocks", F.ceil(F.col("members") / BLOCK)).withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .select("digest", "root", "band", "block",
+             .select("digest", "root", "block",
                      F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("unit"))
-             .join(own, "digest").join(shingles, "digest")
+             .join(shingles, "digest")
              .repartition("unit").sortWithinPartitions("unit"))
     further = units.mapInArrow(_unit_links(percent), "a LONG, b LONG").distinct()
     roots = connect(links.unionByName(further))

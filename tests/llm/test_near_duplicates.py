@@ -80,11 +80,8 @@ def test_a_large_unit_needs_little_memory():
     shingles = np.repeat(rng.integers(0, 2**62, (2, size)), n // 2, 0)
     for row in shingles:
         row[rng.integers(0, size, 5)] = rng.integers(0, 2**62, 5)
-    counts = np.stack([np.bincount(row % 32, minlength=32) for row in shingles])
-    arrays = {"digest": np.arange(n), "root": np.arange(n), "n_shingles": np.full(n, size), "block": np.arange(n) % 2,
-              "band": np.full(n, 39)}
-    lists = {"counts": counts, "buckets": rng.integers(0, 2**62, (n, 40)), "shingles": shingles}
-    rows = pa.record_batch([*map(pa.array, arrays.values()), *[pa.array(list(x)) for x in lists.values()]], names=[*arrays, *lists])
+    rows = pa.record_batch([pa.array(np.arange(n)), pa.array(np.arange(n)), pa.array(np.arange(n) % 2), pa.array(list(shingles))],
+                           names=["digest", "root", "block", "shingles"])
     tracemalloc.start()
     links = near_duplicates._Unit(rows, 80).links()
     peak = tracemalloc.get_traced_memory()[1]
