@@ -71,6 +71,19 @@ def classification_metrics(pred: DataFrame, label="label", prediction="predictio
             "f1": _div(2 * precision * recall, precision + recall), "auc": auc(pred, label, score)}
 
 
+def class_report(pred: DataFrame, label="label", prediction="prediction", score="score") -> list[tuple]:
+    """(class, precision, recall, F1, support, AUC) with each class in turn as the positive one.
+
+    Ratios without a denominator are 0, and the AUC is that of class 1 on both rows.
+    """
+    c = confusion_counts(pred, label, prediction)
+    area = auc(pred, label, score)
+    rows = []
+    for k, hit, false, missed in ((0, c["tn"], c["fn"], c["fp"]), (1, c["tp"], c["fp"], c["fn"])):
+        rows.append((k, _div(hit, hit + false), _div(hit, hit + missed), _div(2 * hit, 2 * hit + false + missed), hit + missed, area))
+    return rows
+
+
 def confusion_table(pred: DataFrame, label="label", prediction="prediction") -> dict:
     """TN, FP, FN, TP, error rate per class and accuracy."""
     c = confusion_counts(pred, label, prediction)
