@@ -1,7 +1,7 @@
 """Stored pages as DataFrames of raw cells: the ``mapInArrow`` step of every extraction.
 
-Only page metadata and the parsed cells leave the Python worker; the HTML itself is
-parsed where it is read and never shuffled.  Filter the pages (kind, url) before
+Only page metadata and the parsed cells leave the Python worker, and the HTML is parsed where
+it is read.  It moves only if a caller joins pages with a list too large to broadcast.  Filter the pages (kind, url) before
 calling these functions: filters cannot be pushed through ``mapInArrow``.
 """
 

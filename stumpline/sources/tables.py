@@ -103,22 +103,3 @@ def scan_scorecard_tables(spark: SparkSession, base_dir: str, fmt: str = "parque
     if fmt == "csv":
         return {n: read_csv_table(spark, os.path.join(base_dir, f"{n}.csv"), n) for n in SCORECARD_TABLES}
     return {n: read_table(spark, base_dir, n) for n in SCORECARD_TABLES}
-
-
-def scan_csv(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
-    """The batting table as typed by the scorecard scan, tagged with ``source``.
-
-    The other three tables are loaded alike; ``scan_row_counts`` reports all four.
-    """
-    tables = scan_scorecard_tables(spark, base_dir, fmt)
-    return tables["batting"].withColumn("source", F.lit("batting"))
-
-
-def scan_row_counts(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
-    """One row per scorecard table with its row count, computed in a single job."""
-    tables = scan_scorecard_tables(spark, base_dir, fmt)
-    parts = [df.select(F.lit(name).alias("table")) for name, df in tables.items()]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    return union.groupBy("table").agg(F.count(F.lit(1)).alias("rows"))
