@@ -245,12 +245,15 @@ def _places(inputs: WordInputs, start: np.ndarray, size: np.ndarray) -> tuple[np
 
 @dataclass
 class ToxicityModel:
-    network: Network
+    #: None where the labels were all of one kind, or there were none.
+    network: Network | None
     #: Added to every logit, as the sample holds more toxic texts than there are.
     shift: float
 
     def scores(self, column: pa.Array) -> np.ndarray:
-        """The highest probability of a window of each text; 0 without words."""
+        """The highest probability of a window of each text; 0 without words or a network."""
+        if self.network is None:
+            return np.zeros(len(column))
         inputs = word_inputs(column)
         start, size, text = windows_of(inputs.rows)
         out = np.zeros(len(column))
@@ -264,12 +267,15 @@ class ToxicityModel:
 
 
 def train(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
-    """Fit on texts with a label of 0 or 1; ``SAMPLE_TEXTS`` bounds how many."""
+    """Fit on texts with a label of 0 or 1; ``SAMPLE_TEXTS`` bounds how many.
+
+    Without labels of both kinds there is nothing to tell apart, and every text scores 0.
+    """
     known = labels.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(
         F.col(key).alias("key"), F.col(label).cast("int").alias("label"), F.pmod(F.xxhash64(key), F.lit(10**6)).alias("draw"))
     counts = {r[0]: r[1] for r in known.groupBy("label").count().collect()}
     if len(counts) < 2:
-        raise ValueError("labels of both kinds are needed")
+        return ToxicityModel(None, 0.0)
     toxic = min(counts[1], SAMPLE_TEXTS // 2)
     share = {1: toxic / counts[1], 0: min(1.0, (SAMPLE_TEXTS - toxic) / counts[0])}
     limit = F.when(F.col("label") == 1, int(share[1] * 10**6)).otherwise(int(share[0] * 10**6))
@@ -279,7 +285,7 @@ def train(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", 2_000_000):
                 found = words_of(part.column("text"), BY_PUNCTUATION)
                 data = text_bytes(part.column("text"))[0].tobytes()
                 start, size, row = windows_of(found.rows)

@@ -65,3 +65,11 @@ def test_held_out_documents(spark, sf_mid):
     rows = found.join(labels, "doc_id").select("score", "toxic").collect()
     toxic, clean = ([r.score for r in rows if r.toxic == k] for k in (1, 0))
     assert np.mean([a > b for a in toxic for b in clean]) > 0.85
+
+
+def test_labels_of_one_kind_teach_nothing(spark):
+    docs = spark.createDataFrame([(1, "some words", 5), (2, None, 6)], "doc_id long, text string, `Score of.it` int")
+    for labels in ([], [(1, 0)]):
+        found = score_toxicity(docs, train(docs, spark.createDataFrame(labels, "doc_id long, toxic int")))
+        assert found.columns == ["doc_id", "Score of.it", "score", "predicted"]
+        assert [tuple(r) for r in found.sort("doc_id").collect()] == [(1, 5, 0.0, 0), (2, 6, 0.0, 0)]
