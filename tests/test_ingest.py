@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from stumpline.plans import ingest as I
 from stumpline.sources import extract as X
 from stumpline.sources.sinks import append_batch, read_appended
 from stumpline.sources.tables import schema
-from stumpline.streaming.incremental import incremental_ingest
+from stumpline.streaming.incremental import incremental_ingest, loaded_rows
 from tests.pages_fixture import BASE, pages, pages_frame
 
 
@@ -133,3 +134,29 @@ def test_stream_waits_for_a_late_tab(spark, scratch_dir):
     incremental_ingest(spark, glob, _empty_ledger(spark), root, cp)
     overs = read_appended(spark, os.path.join(root, "overs"), "overs")
     assert overs.where(F.col("matchup") == "1st MEL vs 1st STK").select("innings_no").distinct().count() == 4
+
+
+def test_a_corrected_fetch_replaces_its_match(spark, scratch_dir):
+    rows = pages()
+    # Match 1 is fetched again, each tab later than before and with other runs in its overs.
+    own = [r for r in rows if r[1] == f"{BASE}/match/1"]
+    newest = max(r[7] for r in rows)
+    latest = {r[5]: r for r in sorted(own, key=lambda r: (r[7], r[0]))}
+    fixed = [(1000 + i, *r[1:7], newest + datetime.timedelta(hours=1 + i), *r[8:]) for i, r in enumerate(latest.values())]
+    html = [f.name for f in schema("crawl_pages").fields].index("html")
+    fixed = [(*r[:html], r[html].replace("Over 1<", "Over 31<"), *r[html + 1:]) for r in fixed]
+    assert any("Over 31<" in r[html] for r in fixed)
+    src, root, cp = (os.path.join(scratch_dir, n) for n in ("src", "tables", "cp"))
+    glob = os.path.join(src, "*", "p")
+    _write_source(spark, os.path.join(src, "a"), rows, "p")
+    incremental_ingest(spark, glob, _empty_ledger(spark), root, cp)
+    before = _bag(loaded_rows(spark, root, "overs"))
+    _write_source(spark, os.path.join(src, "b"), fixed, "p")
+    incremental_ingest(spark, glob, _empty_ledger(spark), root, cp)
+    after = _bag(loaded_rows(spark, root, "overs"))
+    name = [f.name for f in schema("overs").fields].index("over_num")
+    assert len(after) == len(before) and sum(r[name] == 31 for r in after) > sum(r[name] == 31 for r in before) == 0
+    # All pages at once, from a checkpoint of their own, give the same tables.
+    incremental_ingest(spark, glob, _empty_ledger(spark), os.path.join(scratch_dir, "t2"), os.path.join(scratch_dir, "cp2"))
+    for table in ("overs", "scores", "batting", "bowling"):
+        assert _bag(loaded_rows(spark, os.path.join(scratch_dir, "t2"), table)) == _bag(loaded_rows(spark, root, table))
