@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from stumpline.models.classifiers import logistic_model
 from stumpline.models.split import stratified_folds
 from stumpline.operators.labels import match_labels
-from stumpline.sources.tables import schema
+from stumpline.plans.study_models import COMPACT_FEATURES, compact_forest_importance
+from stumpline.sources.tables import read_table, schema
 
 
 def test_logistic_c1_solves_the_summed_loss_objective(spark):
@@ -130,3 +131,23 @@ def test_changed_tables_are_noticed(spark, scratch_dir):
         spark.range(n).write.mode("overwrite").parquet(f"{scratch_dir}/scores.parquet")
         seen |= {table_version(spark, scratch_dir, "scores"), table_version(spark, scratch_dir, "scores")}
     assert len(seen) == 2
+
+
+def test_the_deciding_compact_feature_ranks_first(spark, sf_small):
+    tables = [read_table(spark, sf_small, t) for t in ("scores", "batting", "bowling")]
+    found = compact_forest_importance(*tables, trees=10, repeats=3).collect()
+    assert [r["rank"] for r in found] == [1, 2, 3, 4] and {r.feature for r in found} == set(COMPACT_FEATURES)
+    assert [tuple(r) for r in compact_forest_importance(*tables, trees=10, repeats=3).collect()] == [tuple(r) for r in found]
+    # In these made-up innings the highest total, and so the outcome, follows from the best three scores alone.
+    scores, batting, bowling = [], [], []
+    for m in range(40):
+        for team, total in (("A", 100 + m), ("B", 300 + m)):
+            scores.append((1, "1st", f"m{m}", "X", team, total, "5", 1 if team == "A" else 2))
+            batting.append((1, "1st", f"m{m}", "X", team, "P", total, 10, 0, 0, "b: Q", 1))
+            bowling.append((1, "1st", f"m{m}", "X", team, "Q", 10.0, 1, 40, 1, 0.0, 0.0, 1))
+    planted = [spark.createDataFrame(rows, schema(t)) for t, rows in (("scores", scores), ("batting", batting), ("bowling", bowling))]
+    best, *others = compact_forest_importance(*planted, trees=10, repeats=3).collect()
+    assert best.feature == "top3_runs" and best.importance_mean > 0.2
+    assert all((r.importance_mean, r.importance_std) == (0, 0) for r in others)
+    empty = compact_forest_importance(*(t.limit(0) for t in planted), trees=10, repeats=3).collect()
+    assert [r.importance_mean for r in empty] == [0.0] * 4
