@@ -36,15 +36,16 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Encodes texts to ids, stored as little-endian unsigned 32-bit integers.
 
-    Takes byte-level vocabularies and those with lower case and word ends. Strings that look
-    like special tokens are ordinary text.
+    Takes byte-level vocabularies and those with lower case and word ends. As in the library's own
+    call, a string that spells one of the vocabulary's added tokens gets that token's id.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
-            self.lower = json.load(file)["normalizer"] is not None
+            vocabulary = json.load(file)
+        self.lower = vocabulary["normalizer"] is not None
+        self.added = [token["content"].lower() if self.lower else token["content"] for token in vocabulary["added_tokens"]]
         self.pattern = _WITHOUT_SPACES if self.lower else _WITH_SPACES
         self.ids: dict[str, bytes] = {}
 
@@ -59,8 +60,10 @@ class Encoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        plain = [t.isascii() or not _UNKNOWN.search(t) for t in texts]
-        pieces = [self.pattern.findall(t.lower() if self.lower else t) if p else () for t, p in zip(texts, plain)]
+        cased = [t.lower() for t in texts] if self.lower else texts
+        plain = [(t.isascii() or not _UNKNOWN.search(t)) and not any(token in c for token in self.added)
+                 for t, c in zip(texts, cased)]
+        pieces = [self.pattern.findall(c) if p else () for c, p in zip(cased, plain)]
         if len(self.ids) > KEPT_PIECES:
             self.ids.clear()
         known = self.ids

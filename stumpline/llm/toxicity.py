@@ -27,8 +27,10 @@ WIDTH, HIDDEN = 12, 8
 TABLE = 2**14
 #: Bytes in a character n-gram; the byte before a word counts as its first.
 GRAMS = (4, 6)
-#: Labelled texts to learn from, half of them toxic where there are enough, and windows of each.
-SAMPLE_TEXTS, SAMPLE_WINDOWS = 3000, 4
+#: Labelled texts to learn from, half of them toxic where there are enough.
+SAMPLE_TEXTS = 3000
+#: Windows that a text teaches with: of a toxic one those whose words speak most for it, of others any.
+TAUGHT_WINDOWS = 4
 #: Windows that must speak for a rare word before its vector starts out as toxic.
 PRIOR = 20
 
@@ -283,16 +285,37 @@ def train(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     rows = (df.select(F.col(key).alias("key"), text_of(text).alias("text"))
             .join(F.broadcast(chosen.select("key", "label").dropDuplicates(["key"])), "key").select("text", "label", F.xxhash64("key").alias("owner")))
 
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text", 2_000_000):
+                found = words_of(part.column("text"), BY_PUNCTUATION)
+                row = np.repeat(np.arange(len(part)), np.diff(found.rows))
+                row, word = np.divmod(np.unique(row * TABLE + (found.hashes % np.uint64(TABLE)).astype(np.int64)), TABLE)
+                texts = np.bincount(word, minlength=TABLE)
+                toxic_texts = np.bincount(word, part.column("label").to_numpy()[row], TABLE).astype(np.int64)
+                seen = np.flatnonzero(texts)
+                yield pa.record_batch([pa.array(seen), pa.array(toxic_texts[seen]), pa.array(texts[seen])], names=["word", "toxic", "texts"])
+
+    counted = (rows.mapInArrow(count_words, "word LONG, toxic LONG, texts LONG").groupBy("word")
+               .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts")).toArrow())
+    word, ones, times = (counted.column(c).to_numpy() for c in ("word", "toxic", "texts"))
+    odds, rate = np.zeros(TABLE), share[1] * counts[1] / (share[1] * counts[1] + share[0] * counts[0])
+    odds[word] = np.log((ones + PRIOR * rate) / (times - ones + PRIOR * (1 - rate))) - np.log(rate / (1 - rate))
+
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text", 2_000_000):
                 found = words_of(part.column("text"), BY_PUNCTUATION)
                 data = text_bytes(part.column("text"))[0].tobytes()
                 start, size, row = windows_of(found.rows)
-                spread = np.random.default_rng(3).permutation(len(row))
-                order = spread[np.argsort(row[spread], kind="stable")]
+                own = odds[(found.hashes % np.uint64(TABLE)).astype(np.int64)]
+                steps = np.arange(WINDOW)[:, None]
+                evidence = np.where(steps < size, own[np.where(steps < size, start + steps, start)], -np.inf)
+                most = np.maximum(np.sort(evidence, 0)[-2:], -3).mean(0)
+                chance = np.random.default_rng(3).random(len(row))
+                order = np.lexsort((chance, np.where(part.column("label").to_numpy()[row] == 1, -most, 0), row))
                 rank = np.arange(len(row)) - np.searchsorted(row[order], row[order])
-                order = order[rank < SAMPLE_WINDOWS]
+                order = order[rank < TAUGHT_WINDOWS]
                 texts = [data[found.starts[a]:found.ends[a + n - 1]].decode() for a, n in zip(start[order], size[order])]
                 chosen_rows = pa.array(row[order])
                 yield pa.record_batch([pa.array(texts, pa.string()), *(part.column(c).take(chosen_rows) for c in ("label", "owner"))],

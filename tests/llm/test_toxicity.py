@@ -59,12 +59,28 @@ def test_odd_rows(spark):
     assert score_toxicity(df.limit(0), model).count() == 0
 
 
+def test_one_toxic_sentence_in_a_long_text_teaches(spark):
+    # Made-up texts of 3000 words, where a single "vile" marks the toxic ones.
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(600):
+        words = [f"w{k}" for k in rng.integers(0, 300, 3000)]
+        if i % 2:
+            words[rng.integers(0, 3000)] = "vile"
+        rows.append((i, " ".join(words)))
+    model = train(spark.createDataFrame(rows, "doc_id long, text string"),
+                  spark.createDataFrame([(i, i % 2) for i in range(600)], "doc_id long, toxic int"))
+    found = model.scores(pa.array(["w1 w2 vile w3 w4 w5", "w1 w2 w3 w4 w5 w6", " ".join(["w7 w8 w9"] * 2000 + ["vile"])]))
+    assert found[0] > 0.5 > found[1] and found[2] > found[1], found
+
+
 def test_held_out_documents(spark, sf_mid):
     found = run_document_toxicity(spark, sf_mid).filter("held_out")
     labels = spark.read.parquet(f"{sf_mid}/labels.parquet").select("doc_id", "toxic")
     rows = found.join(labels, "doc_id").select("score", "toxic").collect()
     toxic, clean = ([r.score for r in rows if r.toxic == k] for k in (1, 0))
-    assert np.mean([a > b for a in toxic for b in clean]) > 0.85
+    auc = np.mean([a > b for a in toxic for b in clean])
+    assert auc > 0.85, auc
 
 
 def test_labels_of_one_kind_teach_nothing(spark):
