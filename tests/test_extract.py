@@ -99,3 +99,13 @@ def test_commentary_bowler_rules(spark):
     df = spark.createDataFrame([(a, b) for a, b, _ in cases], "s string, m string")
     got = [r[0] for r in df.select(commentary_bowler(F.col("s"), F.col("m"))).collect()]
     assert got == [c for _, _, c in cases]
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    import pyarrow as pa
+
+    from stumpline.sources.pages import PAGES_AT_ONCE, small_batches
+
+    parts = list(small_batches([pa.record_batch({"id": list(range(n))}) for n in (130, 0, 7)]))
+    assert max(p.num_rows for p in parts) <= PAGES_AT_ONCE
+    assert [i for p in parts for i in p.column("id").to_pylist()] == [*range(130), *range(7)]
