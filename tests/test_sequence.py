@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from stumpline.operators import sequence
 from stumpline.sources.tables import schema
@@ -76,3 +77,14 @@ def test_chase_summary(spark):
              (1, "1st", "A vs B", "A", "B", 2, "", 10, 0, 2)]
     got = sequence.run_chase_summary(spark.createDataFrame(overs, schema("overs"))).collect()
     assert [tuple(r)[4:] for r in got] == [(2, 27, 20, -7, 1)]
+
+
+def test_more_balls_take_more_tasks(spark, monkeypatch):
+    from stumpline.operators import cleanse
+    from stumpline.sources.tables import schema
+
+    monkeypatch.setattr(cleanse, "BALLS_PER_TASK", 100)
+    balls = [(1, "1st", f"m{m}", "1st A", 1, b, b // 6, 1, 0, 0, 0, 0, 0) for m in range(200) for b in range(20)]
+    found = cleanse.conform_balls(spark.createDataFrame(balls, schema("deliveries")))
+    tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == len(balls) and max(tasks) < 400
